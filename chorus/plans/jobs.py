@@ -3,40 +3,294 @@
 ``root`` is a folder holding the landed page tables and the prior store as Parquet tables
 (``<root>/<name>.parquet``). Jobs that write (store versions, summaries, exports, error tables)
 write under a fresh run folder in the session's shared work folder and return what they wrote,
-read back.
+read back, so the returned DataFrame does not recompute the job.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chorus.operators import activity as A
+from chorus.operators import audience as U
+from chorus.operators import channels as C
+from chorus.operators import ingest as I
+from chorus.operators import quality as Q
 from chorus.operators import summaries as S
+from chorus.schemas import PAGE_SOURCES
 from chorus.session import new_run_dir
+from chorus.sources import pages as P
 from chorus.sources.store import Store
 from chorus.sources.tables import Tables
 
+MAX_COMMENTS = 500
+N_VIDEOS = 10
+AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
+
 
 def run_store(spark: SparkSession, root: str, job: str) -> Store:
     """A store seeded with the tables of ``root`` that writes under a fresh run folder."""
     return Store(spark, new_run_dir(spark, job), seed=root)
 
 
-# -- summaries -----------------------------------------------------------------------------
+def _pages(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in PAGE_SOURCES}
+
+
+def _summary(t: Tables) -> DataFrame:
+    return S.video_summary(t.comments, t.videos)
+
+
+# -- summaries and reports -----------------------------------------------------------------
 
 def video_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-video sentiment summary over all valid stored comments; replaces the stored summary."""
     t = Tables(spark, root)
     store = run_store(spark, root, "video_summary")
-    return store.write("sentiment_summary", S.video_summary(t.comments, t.videos))
+    return store.write("sentiment_summary", _summary(t))
 
 
 def channel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-channel pooled sentiment counts and shares."""
-    t = Tables(spark, root)
-    return S.channel_summary(S.video_summary(t.comments, t.videos))
+    return S.channel_summary(_summary(Tables(spark, root)))
 
 
 def channel_report(spark: SparkSession, root: str) -> DataFrame:
     """One report sentence per stored channel."""
     t = Tables(spark, root)
-    return S.channel_report(t.channels, S.channel_summary(S.video_summary(t.comments, t.videos)))
+    return S.channel_report(t.channels, S.channel_summary(_summary(t)))
+
+
+def channel_sentiment_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return C.channel_sentiment_ranking(_summary(Tables(spark, root)))
+
+
+def top_negative_videos(spark: SparkSession, root: str) -> DataFrame:
+    return C.top_negative_videos(_summary(Tables(spark, root)))
+
+
+def video_rank_in_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.video_rank_in_channel(t.comments, t.videos)
+
+
+def channel_overview(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.channel_overview(t.channels, t.videos, t.comments)
+
+
+def like_weighted_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return C.like_weighted_sentiment(Tables(spark, root).comments)
+
+
+def top_liked_comments(spark: SparkSession, root: str) -> DataFrame:
+    return C.top_liked_comments(Tables(spark, root).comments)
+
+
+def comment_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.comment_length_profile(t.comments, t.videos)
+
+
+def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.approx_comment_length_quantiles(t.comments, t.videos)
+
+
+def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.approx_distinct_authors(t.comments, t.videos)
+
+
+def sampled_sentiment_share(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.sampled_sentiment_share(t.comments, t.videos)
+
+
+# -- time ----------------------------------------------------------------------------------
+
+def monthly_channel_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.monthly_channel_sentiment(t.comments, t.videos)
+
+
+def daily_comment_volume(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.daily_comment_volume(t.comments, t.videos)
+
+
+def hourly_comment_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.hourly_comment_activity(t.comments, t.videos)
+
+
+def negative_burst_days(spark: SparkSession, root: str) -> DataFrame:
+    return A.negative_burst_days(Tables(spark, root).comments)
+
+
+def video_comment_velocity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.video_comment_velocity(t.comments, t.videos)
+
+
+# -- authors -------------------------------------------------------------------------------
+
+def prolific_authors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return U.prolific_authors(t.comments, t.videos)
+
+
+def cross_channel_authors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return U.cross_channel_authors(t.comments, t.videos)
+
+
+def author_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
+    return U.author_sentiment_profile(Tables(spark, root).comments)
+
+
+def spam_repeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    return U.spam_repeated_texts(Tables(spark, root).comments)
+
+
+def approx_top_authors(spark: SparkSession, root: str) -> DataFrame:
+    return U.approx_top_authors(Tables(spark, root).comments)
+
+
+def new_commenters_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return U.new_commenters_monthly(t.comments, t.videos)
+
+
+def shared_audience_channels(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return U.shared_audience_channels(t.comments, t.videos)
+
+
+# -- quality -------------------------------------------------------------------------------
+
+def key_integrity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.key_integrity(t.channels, t.videos, t.comments)
+
+
+def label_values(spark: SparkSession, root: str) -> DataFrame:
+    return Q.label_values(Tables(spark, root).comments)
+
+
+def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return Q.sentiment_coverage(Tables(spark, root).comments)
+
+
+def capture_quality(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.capture_quality(t.videos, t.comments)
+
+
+def clean_comment_text(spark: SparkSession, root: str) -> DataFrame:
+    return Q.clean_comment_text(Tables(spark, root).comments)
+
+
+def scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return Q.scoring_backlog(Tables(spark, root).comments)
+
+
+def late_comments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.late_comments(t.comments, t.videos)
+
+
+def completion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return Q.completion_rate(Tables(spark, root).run_stages)
+
+
+def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    return Q.resume_stopped_runs(Tables(spark, root).run_stages)
+
+
+def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.fetch_error_summary(_pages(Tables(spark, root)))
+
+
+def repeated_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Q.repeated_page_rows(_pages(Tables(spark, root)))
+
+
+def run_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.run_ingest_stats(t.channel_requests, _pages(t))
+
+
+# -- reading pages -------------------------------------------------------------------------
+
+def read_comment_items(spark: SparkSession, root: str) -> DataFrame:
+    return P.comment_items(Tables(spark, root).comment_pages)
+
+
+def read_search_hits(spark: SparkSession, root: str) -> DataFrame:
+    return P.search_hits(Tables(spark, root).search_pages).drop("fetched_at")
+
+
+def parse_channel_inputs(spark: SparkSession, root: str) -> DataFrame:
+    return I.parse_channel_inputs(Tables(spark, root).channel_requests).select("request_id", "channel_id", "handle")
+
+
+def resolve_channel_inputs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return I.resolve_channel_inputs(t.channel_requests, t.search_pages)
+
+
+def comment_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
+    return I.comment_fetch_errors(Tables(spark, root).comment_pages)
+
+
+def ingest_error_log(spark: SparkSession, root: str) -> DataFrame:
+    """One errors table for the landed runs, written next to the store."""
+    t = Tables(spark, root)
+    errors = I.ingest_error_log(t.channel_requests, t.search_pages, t.channel_pages, t.playlist_pages,
+                                t.comment_pages)
+    return run_store(spark, root, "ingest_error_log").write("ingest_errors", errors)
+
+
+# -- ingest into the store -----------------------------------------------------------------
+
+def ingest_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed channel pages into the channels store as a new version; error rows for failed
+    or empty channel pages go to the errors table of the same run."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "ingest_channels")
+    store.write("ingest_errors", I.channel_page_errors(t.channel_pages))
+    return store.write("channels", I.ingest_channels(t.channels, t.channel_pages))
+
+
+def ingest_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each run's first videos per uploads playlist into the videos store."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "ingest_videos")
+    store.write("ingest_errors", I.playlist_page_errors(t.playlist_pages))
+    return store.write("videos", I.ingest_videos(t.videos, t.playlist_pages, t.channel_pages, N_VIDEOS))
+
+
+def _ingest_comments(spark: SparkSession, root: str, job: str, before=None) -> DataFrame:
+    t = Tables(spark, root)
+    store = run_store(spark, root, job)
+    pages = t.comment_pages
+    errors = I.comment_fetch_errors(pages if before is None else pages.where(before))
+    store.write("comment_fetch_errors", errors, errors.schema)
+    batch = I.comment_batch(pages, MAX_COMMENTS, before)
+    merged = store.write("comments", I.ingest_comments(t.comments, batch))
+    return merged.drop("sentiment_label", "sentiment_score")
+
+
+def ingest_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed comment pages into the comments store as a new version (batch rows unscored,
+    awaiting scoring); failed fetches are quarantined in an errors table."""
+    return _ingest_comments(spark, root, "ingest_comments")
+
+
+def comments_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The comments store as it stood at ``AS_OF``: pages fetched before it merged into the
+    prior store, with the same rules as the ingest."""
+    return _ingest_comments(spark, root, "comments_as_of", F.col("fetched_at") < F.lit(AS_OF))

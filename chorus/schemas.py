@@ -6,46 +6,61 @@ that has not been written yet can still be read as an empty, typed DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
+
+_TYPES = {"string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+          "boolean": BooleanType(), "timestamp": TimestampType()}
+
+
+def _flat(columns: str) -> StructType:
+    """A flat schema from ``"name type, name type"`` with the primitive types above."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
-CHANNELS = StructType.fromDDL(
+CHANNELS = _flat(
     "channel_id string, channel_title string, channel_url string, retrieved_at timestamp"
 )
 
-VIDEOS = StructType.fromDDL(
+VIDEOS = _flat(
     "video_id string, channel_id string, video_title string, published_at timestamp, "
     "like_count bigint, comment_count bigint, video_url string"
 )
 
-COMMENTS = StructType.fromDDL(
+COMMENTS = _flat(
     "comment_id string, video_id string, author_name string, comment_text string, "
     "like_count bigint, published_at timestamp, sentiment_label string, "
     "sentiment_score double, raw_language string, is_valid int"
 )
 
-VIDEO_SUMMARY = StructType.fromDDL(
+VIDEO_SUMMARY = _flat(
     "video_id string, total_comments bigint, pos_count bigint, neg_count bigint, "
     "neu_count bigint, avg_sentiment_score double, pos_pct double, neg_pct double, "
     "neu_pct double, channel_id string, video_title string"
 )
 
-CHANNEL_SUMMARY = StructType.fromDDL(
+CHANNEL_SUMMARY = _flat(
     "channel_id string, total_comments bigint, pos_count bigint, neg_count bigint, "
     "neu_count bigint, pos_pct double, neg_pct double, neu_pct double"
 )
 
-CHANNEL_REQUESTS = StructType.fromDDL(
+CHANNEL_REQUESTS = _flat(
     "request_id bigint, run_id bigint, channel_input string, requested_at timestamp"
 )
 
-RUN_STAGES = StructType.fromDDL("run_id bigint, stage string, ok boolean, logged_at timestamp")
+RUN_STAGES = _flat("run_id bigint, stage string, ok boolean, logged_at timestamp")
 
-PAGES = StructType.fromDDL(
+PAGES = _flat(
     "request_id string, page_no int, page_token string, body string, error string, "
     "run_id bigint, fetched_at timestamp"
 )
 
-ERRORS = StructType.fromDDL(
+ERRORS = _flat(
     "run_id bigint, stage string, subject string, reason string, page_no int"
 )
 
@@ -71,20 +86,20 @@ PAGE_SOURCES = {
     "comment_pages": "comment",
 }
 
-# JSON bodies: only the fields the jobs read, plus the paging token.
-SEARCH_BODY = StructType.fromDDL("items array<struct<snippet:struct<channelId:string>>>")
+# JSON bodies, as DDL strings for from_json: only the fields the jobs read, plus the paging token.
+SEARCH_BODY = "items array<struct<snippet:struct<channelId:string>>>"
 
-CHANNEL_BODY = StructType.fromDDL(
+CHANNEL_BODY = (
     "items array<struct<id:string, snippet:struct<title:string>, "
     "contentDetails:struct<relatedPlaylists:struct<uploads:string>>>>"
 )
 
-PLAYLIST_BODY = StructType.fromDDL(
+PLAYLIST_BODY = (
     "nextPageToken string, items array<struct<snippet:struct<title:string>, "
     "contentDetails:struct<videoId:string, videoPublishedAt:string>>>"
 )
 
-COMMENT_BODY = StructType.fromDDL(
+COMMENT_BODY = (
     "nextPageToken string, items array<struct<snippet:struct<topLevelComment:struct<"
     "id:string, snippet:struct<authorDisplayName:string, textDisplay:string, "
     "likeCount:bigint, publishedAt:string>>>>>"
