@@ -25,6 +25,8 @@ from chorus.operators.upsert import last_write_wins, upsert
 from chorus.schemas import COMMENTS, ERRORS
 from chorus.sources import pages as P
 
+MAX_COMMENTS_DEFAULT = 500
+N_VIDEOS_DEFAULT = 10
 FETCH = ["run_id", "request_id"]
 LATEST = ["fetched_at", "run_id", "page_no", "position"]
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from chorus.operators import activity as A
 from chorus.operators import audience as U
 from chorus.operators import channels as C
+from chorus.operators import history as H
 from chorus.operators import ingest as I
+from chorus.operators import paging as G
 from chorus.operators import quality as Q
 from chorus.operators import summaries as S
 from chorus.schemas import PAGE_SOURCES
@@ -294,3 +296,38 @@ def comments_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The comments store as it stood at ``AS_OF``: pages fetched before it merged into the
     prior store, with the same rules as the ingest."""
     return _ingest_comments(spark, root, "comments_as_of", F.col("fetched_at") < F.lit(AS_OF))
+
+
+# -- history and paging --------------------------------------------------------------------
+
+def video_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return H.video_first_seen(t.playlist_pages, t.videos)
+
+
+def comment_like_growth(spark: SparkSession, root: str) -> DataFrame:
+    return H.comment_like_growth(Tables(spark, root).comment_pages)
+
+
+def new_comments_per_run(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return H.new_comments_per_run(t.comment_pages, t.comments, MAX_COMMENTS)
+
+
+def handle_resolution_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return H.handle_resolution_conflicts(Tables(spark, root).search_pages)
+
+
+def channel_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned channel titles, written as a table next to the store."""
+    t = Tables(spark, root)
+    history = H.channel_title_history(t.channels, t.channel_pages)
+    return run_store(spark, root, "channel_title_history").write("channel_title_history", history, history.schema)
+
+
+def replay_comment_paging(spark: SparkSession, root: str) -> DataFrame:
+    return G.replay_comment_paging(Tables(spark, root).comment_pages, MAX_COMMENTS)
+
+
+def replay_playlist_paging(spark: SparkSession, root: str) -> DataFrame:
+    return G.replay_playlist_paging(Tables(spark, root).playlist_pages, N_VIDEOS)
