@@ -92,13 +92,12 @@ def approx_top_authors(comments: DataFrame, support: float = 0.002) -> DataFrame
     """Authors who wrote at least ``support`` of all comments with an author.
 
     Counts per author come from a partial + final hash aggregate, so a hot author is pre-counted
-    on every map task; the threshold needs the total, a one-row aggregate joined back.
+    on every map task; the threshold needs the total, a scalar subquery evaluated once.
     """
     c = _authored(comments)
     per_author = c.groupBy("author_name").agg(F.count(F.lit(1)).alias("comments"))
-    total = c.agg(F.count(F.lit(1)).alias("_total"))
-    j = per_author.crossJoin(total)
-    return j.where(F.col("comments") >= F.lit(support) * F.col("_total")).select(
+    total = c.agg(F.count(F.lit(1))).scalar()
+    return per_author.where(F.col("comments") >= F.lit(support) * total).select(
         "author_name", F.col("comments").cast("bigint"))
 
 

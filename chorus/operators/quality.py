@@ -22,14 +22,16 @@ def _key_counts(df: DataFrame, name: str, key: str, parent_key: str | None,
         F.sum(F.when(F.col(key).isNotNull(), F.col("_n") - 1).otherwise(0)).alias("duplicate_keys"),
     )
     if parent_key is None:
-        fk = df.sparkSession.createDataFrame([(0, 0)], "null_parents bigint, orphans bigint")
+        null_parents, orphans = F.lit(0), F.lit(0)
     else:
         parent_ids = parents.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
         refs = df.select(F.col(parent_key).alias("_fk"))
         orphan = refs.where(F.col("_fk").isNotNull()).join(parent_ids, F.col("_fk") == F.col("_pk"), "left_anti")
-        fk = refs.agg(F.count_if(F.col("_fk").isNull()).alias("null_parents")).crossJoin(
-            orphan.agg(F.count(F.lit(1)).alias("orphans")))
-    return key_stats.crossJoin(fk).select(
+        # One-row aggregates become scalar subqueries of the key statistics row.
+        null_parents = refs.agg(F.count_if(F.col("_fk").isNull())).scalar()
+        orphans = orphan.agg(F.count(F.lit(1))).scalar()
+    stats = key_stats.select("*", null_parents.alias("null_parents"), orphans.alias("orphans"))
+    return stats.select(
         F.lit(name).alias("table_name"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("rows", "null_keys", "duplicate_keys", "null_parents", "orphans")])
@@ -38,7 +40,7 @@ def _key_counts(df: DataFrame, name: str, key: str, parent_key: str | None,
 def key_integrity(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
     """NULL keys, repeated keys, NULL foreign keys and orphans, one row per stored table.
 
-    Each part is a global aggregate (one output row), so the cross joins combine single rows.
+    Each part is a global aggregate with one output row.
     """
     return (
         _key_counts(channels, "channels", "channel_id", None, None)
@@ -233,8 +235,8 @@ def repeated_page_rows(tables: dict[str, DataFrame]) -> DataFrame:
         per_row = df.groupBy(*P.PAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         per_key = df.groupBy("run_id", "request_id", "page_no").agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.count_if(F.col("_n") > 1).alias("repeated_requests"))
-        parts.append(per_row.crossJoin(per_key).select(
+            F.count_if(F.col("_n") > 1))
+        parts.append(per_row.select("*", per_key.scalar().alias("repeated_requests")).select(
             F.lit(source).alias("source"), F.col("rows").cast("bigint"), F.col("distinct_rows").cast("bigint"),
             (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated"),
             F.col("repeated_requests").cast("bigint")))

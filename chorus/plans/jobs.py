@@ -20,10 +20,13 @@ from chorus.operators import history as H
 from chorus.operators import ingest as I
 from chorus.operators import paging as G
 from chorus.operators import quality as Q
+from chorus.operators import scoring as R
 from chorus.operators import summaries as S
+from chorus.plans import pipeline
 from chorus.schemas import PAGE_SOURCES
 from chorus.session import new_run_dir
 from chorus.sources import pages as P
+from chorus.sources.export import export_tables
 from chorus.sources.store import Store
 from chorus.sources.tables import Tables
 
@@ -331,3 +334,61 @@ def replay_comment_paging(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_playlist_paging(spark: SparkSession, root: str) -> DataFrame:
     return G.replay_playlist_paging(Tables(spark, root).playlist_pages, N_VIDEOS)
+
+
+# -- scoring -------------------------------------------------------------------------------
+
+def _scorer(t: Tables):
+    return R.default_scorer(t.comments, cache_key=f"{t.root}/comments")
+
+
+def score_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Label each comment of the landed batch (one per comment id) with the configured scorer."""
+    t = Tables(spark, root)
+    batch = I.comment_batch(t.comment_pages, MAX_COMMENTS)
+    return R.score_comments(batch, _scorer(t))
+
+
+def rescore_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement per video between stored labels and a fresh scoring of the stored text."""
+    t = Tables(spark, root)
+    return R.rescore_drift(t.comments, _scorer(t))
+
+
+# -- end-to-end runs and exports -----------------------------------------------------------
+
+def channel_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve, ingest, score, merge, summarise, export and report for every landed run."""
+    store = run_store(spark, root, "channel_sentiment_run")
+    return pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS).report
+
+
+def post_run_video_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The video summary after the landed runs were merged into the store and scored."""
+    store = run_store(spark, root, "post_run_video_summary")
+    return pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS).video_summary
+
+
+def video_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How each video's positive share moved from the stored summary to the post-run summary."""
+    t = Tables(spark, root)
+    before = _summary(t)
+    store = run_store(spark, root, "video_sentiment_shift")
+    after = pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS).video_summary
+    b = before.select("video_id", F.col("total_comments").alias("before_total"), F.col("pos_pct").alias("before_pos_pct"))
+    a = after.select("video_id", F.col("total_comments").alias("after_total"), F.col("pos_pct").alias("after_pos_pct"))
+    j = b.join(a, "video_id", "full_outer")
+    return j.select("video_id", F.coalesce("before_total", F.lit(0)).cast("bigint").alias("before_total"),
+                    F.coalesce("after_total", F.lit(0)).cast("bigint").alias("after_total"),
+                    "before_pos_pct", "after_pos_pct",
+                    (F.col("after_pos_pct") - F.col("before_pos_pct")).alias("shift"))
+
+
+def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export channels, videos, comments and the video summary as CSV; rows written per table."""
+    t = Tables(spark, root)
+    out = f"{new_run_dir(spark, 'export_tables_csv')}/exports"
+    return export_tables(spark, {
+        "channels": t.channels, "videos": t.videos, "comments": t.comments,
+        "sentiment_summary": S.ordered_summary(_summary(t)),
+    }, out)
