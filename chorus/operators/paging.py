@@ -6,6 +6,9 @@ and the walk ends with ``cap`` once the running count reaches the cap (items pas
 taken), with ``end`` when the page has no next token, and with ``missing`` when no landed page of
 the same run and request carries that token (or it leads back to a page already visited).
 
+When distinct landed rows claim the same place (two first pages of one fetch, or two pages with
+the same token), the walk follows the one fetched first.
+
 The walk is an iterative join: every round joins the walks still running (one row each) with the
 page headers on ``(run_id, request_id, page_token)``. Rounds are bounded by the longest chain; the
 headers are materialised once, and each round's frontier is checkpointed so lineage stays short.
@@ -27,7 +30,7 @@ def _headers(parsed: DataFrame) -> DataFrame:
     heads = parsed.select("run_id", "request_id", "page_no", "page_token", "fetched_at",
                           F.col("error").isNotNull().alias("failed"), "next_token", "n_items")
     pick = Window.partitionBy("run_id", "request_id", "page_token").orderBy("page_no", "fetched_at", "next_token")
-    return heads.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).drop("_r", "fetched_at")
+    return heads.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).drop("_r")
 
 
 def _visit(walks: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +62,7 @@ def replay_paging(parsed_pages: DataFrame, cap: int) -> DataFrame:
     headers = checkpoint(spark, _headers(parsed_pages))
     first = headers.where((F.col("page_no") == 0) & F.col("page_token").isNull())
     first = first.withColumn("_r", F.row_number().over(
-        Window.partitionBy("run_id", "request_id").orderBy("next_token"))).where(F.col("_r") == 1)
+        Window.partitionBy("run_id", "request_id").orderBy("fetched_at", "next_token"))).where(F.col("_r") == 1)
     start = first.select(
         "run_id", "request_id", F.lit(0).alias("pages_followed"), F.lit(0).cast("bigint").alias("items_followed"),
         F.array().cast("array<int>").alias("visited"), "page_no", "failed",
