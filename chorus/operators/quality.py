@@ -178,32 +178,41 @@ def resume_stopped_runs(run_stages: DataFrame) -> DataFrame:
     return out
 
 
-def run_status(run_stages: DataFrame) -> DataFrame:
-    """Per run: stages done, status (complete, failed or stopped), restarts and last log time."""
-    name = F.lower(strip_ws("stage"))
-    logs = run_stages.select("run_id", name.alias("stage"), "ok", "logged_at").dropDuplicates()
-    per_stage = logs.groupBy("run_id", "stage").agg(
-        F.max(F.coalesce(F.col("ok"), F.lit(False))).alias("done"),
-        F.count_if(F.coalesce(~F.col("ok"), F.lit(False))).alias("false_rows"),
-        F.max("logged_at").alias("last"),
-    )
-    return run_status_from_stages(per_stage)
+def normalised_stage_log(run_stages: DataFrame) -> DataFrame:
+    """Stage log with names trimmed and lower-cased; exact repeats of a line are kept."""
+    return run_stages.select("run_id", F.lower(strip_ws("stage")).alias("stage"), "ok", "logged_at")
 
 
-def run_status_from_stages(per_stage: DataFrame) -> DataFrame:
-    """``run_status`` from per-(run, stage) partial results ``done, false_rows, last``."""
-    known = F.col("stage").isin(*RUN_STAGE_ORDER)
-    aggs = [F.max("last").alias("last_logged_at"),
-            F.sum(F.when(known & F.col("done"), F.col("false_rows")).otherwise(0)).alias("restarts")]
+def run_flag_aggregates() -> list[Column]:
+    """Per-run aggregate expressions over a normalised log: a done flag and a count of failed
+    lines per stage, and the last log time. Usable in batch and streaming aggregations."""
+    aggs = [F.max("logged_at").alias("last_logged_at")]
     for s in RUN_STAGE_ORDER:
-        aggs.append(F.max(F.coalesce((F.col("stage") == s) & F.col("done"), F.lit(False))).alias(f"done_{s}"))
-        aggs.append(F.max(F.coalesce((F.col("stage") == s) & (F.col("false_rows") > 0), F.lit(False))).alias(f"failed_{s}"))
-    flags = per_stage.groupBy("run_id").agg(*aggs)
+        at_stage = F.col("stage") == s
+        aggs.append(F.max(F.coalesce(at_stage & F.col("ok"), F.lit(False))).alias(f"done_{s}"))
+        aggs.append(F.count_if(F.coalesce(at_stage & ~F.col("ok"), F.lit(False))).alias(f"false_{s}"))
+    return aggs
+
+
+def run_status_from_flags(flags: DataFrame) -> DataFrame:
+    """Stages done, status (complete, failed, stopped), restarts and last log time per run."""
     done = _stages_done()
     nxt = _first_not_done()
-    status = F.when(done == len(RUN_STAGE_ORDER), "complete").when(_failed_at(nxt), "failed").otherwise("stopped")
+    failed_next = F.lit(False)
+    restarts = F.lit(0)
+    for s in RUN_STAGE_ORDER:
+        failed_next = F.when(nxt == s, F.col(f"false_{s}") > 0).otherwise(failed_next)
+        restarts = restarts + F.when(F.col(f"done_{s}"), F.col(f"false_{s}")).otherwise(0)
+    status = F.when(done == len(RUN_STAGE_ORDER), "complete").when(failed_next, "failed").otherwise("stopped")
     return flags.select("run_id", done.cast("int").alias("stages_done"), status.alias("status"),
-                        F.col("restarts").cast("bigint"), "last_logged_at")
+                        restarts.cast("bigint").alias("restarts"), "last_logged_at")
+
+
+def run_status(run_stages: DataFrame) -> DataFrame:
+    """Per run: stages done, status, restarts (failed lines of stages done later) and last log
+    time. Exact repeats of a log line count once."""
+    logs = normalised_stage_log(run_stages.dropDuplicates())
+    return run_status_from_flags(logs.groupBy("run_id").agg(*run_flag_aggregates()))
 
 
 # -- landed pages --------------------------------------------------------------------------

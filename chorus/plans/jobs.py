@@ -29,6 +29,8 @@ from chorus.sources import pages as P
 from chorus.sources.export import export_tables
 from chorus.sources.store import Store
 from chorus.sources.tables import Tables
+from chorus.streaming import ingest as ST
+from chorus.streaming import monitors as SM
 
 MAX_COMMENTS = 500
 N_VIDEOS = 10
@@ -392,3 +394,28 @@ def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
         "channels": t.channels, "videos": t.videos, "comments": t.comments,
         "sentiment_summary": S.ordered_summary(_summary(t)),
     }, out)
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def stream_comment_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed comment pages into the comments store (checkpointed, restartable)."""
+    return ST.stream_comment_ingest(spark, root, new_run_dir(spark, "stream_comment_ingest"), None, MAX_COMMENTS)
+
+
+def stream_video_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed comment pages in and keep the video summary current."""
+    return ST.stream_video_summary(spark, root, new_run_dir(spark, "stream_video_summary"), None,
+                                   MAX_COMMENTS, N_VIDEOS)
+
+
+def stream_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
+    return SM.stream_fetch_errors(spark, root, new_run_dir(spark, "stream_fetch_errors"))
+
+
+def stream_video_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    return SM.stream_video_comment_counts(spark, root, new_run_dir(spark, "stream_video_comment_counts"))
+
+
+def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return SM.stream_run_monitor(spark, root, new_run_dir(spark, "stream_run_monitor"))
