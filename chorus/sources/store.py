@@ -65,12 +65,18 @@ class Store:
 
     # -- reads and writes ----------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The current version of a table with its fixed schema; empty when never written."""
-        schema = schema or TABLE_SCHEMAS[name]
+        """The current version of a table with its fixed schema; empty when never written.
+
+        Tables without a fixed schema (staging tables) are read with the schema they were written
+        with."""
+        schema = schema or TABLE_SCHEMAS.get(name)
         path = self.location(name)
         if path is None:
+            if schema is None:
+                raise KeyError(f"table {name} has never been written and has no fixed schema")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def write(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the version as read back."""
