@@ -33,22 +33,28 @@ LATEST = ["fetched_at", "run_id", "page_no", "position"]
 
 def _page_order() -> list[Column]:
     # page_no orders a fetch's pages; the rest only breaks ties between distinct rows of one page.
-    return [F.col("page_no"), F.col("fetched_at"), F.xxhash64("body", "error", "page_token")]
+    return [F.col("page_no"), F.col("fetched_at"), F.col("_tie")]
 
 
 def capped_pages(parsed: DataFrame, cap: int, failed: Column) -> DataFrame:
     """Pages of successful fetches that still hold items below the cap.
 
     Adds ``items_before`` (items on earlier pages of the same fetch). ``failed`` marks a page that
-    fails its whole fetch. Both windows share one partitioning by fetch.
+    fails its whole fetch. Both window columns use one window specification, so Spark sorts the
+    pages of each fetch once; the raw body is dropped before the sort, so only the parsed items
+    travel through it.
     """
-    fetch = Window.partitionBy(*FETCH)
-    earlier = fetch.orderBy(*_page_order()).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy(*FETCH).orderBy(*_page_order())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    slim = parsed.withColumn("_tie", F.xxhash64("body", "error", "page_token")) \
+        .withColumn("_failed", failed.cast("int")).drop("body")
     marked = (
-        parsed.withColumn("_fetch_failed", F.max(failed.cast("int")).over(fetch))
+        slim.withColumn("_fetch_failed", F.max("_failed").over(whole))
         .withColumn("items_before", F.coalesce(F.sum("n_items").over(earlier), F.lit(0)).cast("bigint"))
     )
-    return marked.where((F.col("_fetch_failed") == 0) & (F.col("items_before") < F.lit(cap))).drop("_fetch_failed")
+    kept = marked.where((F.col("_fetch_failed") == 0) & (F.col("items_before") < F.lit(cap)))
+    return kept.drop("_fetch_failed", "_failed", "_tie")
 
 
 def explode_capped(pages: DataFrame, cap: int) -> DataFrame:

@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 
 def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``value`` is strictly larger (NULLs rank last)."""
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    from chorus.session import checkpoint
+
+    # The distinct values are materialised once (a reliable checkpoint), so the range sampling
+    # job and the ranking job do not both recompute the input.
+    counts = checkpoint(df.sparkSession, df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     order = F.col(value).desc_nulls_last()
     ranged = counts.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id())
