@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chorus.functions.calendar import utc_month
 from chorus.functions.text import clean_text
 from chorus.operators.summaries import is_neg, is_pos, score_or_null, share, valid_comments
-from chorus.session import ship_package
+from chorus.session import checkpoint, ship_package
 
 
 def _authored(comments: DataFrame) -> DataFrame:
@@ -155,8 +155,10 @@ def shared_audience_channels(comments: DataFrame, videos: DataFrame, min_shared:
     """
     c = _authored(comments).select("author_name", "video_id")
     v = videos.select("video_id", "channel_id").where(F.col("channel_id").isNotNull())
-    ship_package(comments.sparkSession)
-    members = c.join(v, "video_id").select("author_name", "channel_id").distinct()
+    spark = comments.sparkSession
+    ship_package(spark)
+    # Distinct memberships feed three computations; a reliable checkpoint computes them once.
+    members = checkpoint(spark, c.join(v, "video_id").select("author_name", "channel_id").distinct())
     sizes = members.groupBy("channel_id").agg(F.count(F.lit(1)).alias("authors"))
     stats = members.agg(F.countDistinct("author_name").alias("a"), F.countDistinct("channel_id").alias("c")).first()
     n_authors, n_channels = int(stats["a"] or 0), int(stats["c"] or 0)
