@@ -276,3 +276,8 @@ def ingest_error_log(requests: DataFrame, search_pages: DataFrame, channel_pages
     for part in [*failed, empty_channels, no_id]:
         out = out.unionByName(part)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in ERRORS.fields])
+
+
+def comments_for_videos(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Only comments of the given videos (a semi join; the videos side is never duplicated)."""
+    return comments.join(videos.select("video_id"), "video_id", "left_semi")
