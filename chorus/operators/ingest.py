@@ -29,6 +29,9 @@ MAX_COMMENTS_DEFAULT = 500
 N_VIDEOS_DEFAULT = 10
 FETCH = ["run_id", "request_id"]
 LATEST = ["fetched_at", "run_id", "page_no", "position"]
+# Comment ids can be landed under two videos with every other order column equal (a page copied
+# under another video); the larger video id then wins, so the choice never depends on scheduling.
+COMMENT_ORDER = [*LATEST, "video_id"]
 
 
 def _page_order() -> list[Column]:
@@ -91,8 +94,7 @@ def comment_batch(comment_pages: DataFrame, max_comments: int = 500,
     Keeps ``fetched_at``, ``run_id``, ``page_no`` and ``position`` of the winning item."""
     items = kept_comment_items(comment_pages, max_comments, before)
     rows = items.select(*LATEST, *P.comment_row_columns(items))
-    won = last_write_wins(rows, "comment_id", LATEST)
-    return won
+    return last_write_wins(rows, "comment_id", COMMENT_ORDER)
 
 
 def ingest_comments(stored: DataFrame, batch: DataFrame, scores: DataFrame | None = None) -> DataFrame:
@@ -180,9 +182,9 @@ def video_batch(playlist_pages: DataFrame, channel_pages: DataFrame, n_videos: i
     """One video row per video id from the kept playlist items of owned playlists."""
     items = kept_playlist_items(playlist_pages, n_videos)
     owned = items.join(playlist_owners(channel_pages), ["run_id", "playlist_id"], "inner")
-    rows = owned.where(F.col("video_id").isNotNull()).select(*LATEST, *P.video_row_columns())
-    won = last_write_wins(rows, "video_id", LATEST)
-    return won.select(*[c for c in won.columns if c not in LATEST])
+    rows = owned.where(F.col("video_id").isNotNull()).select(*LATEST, "playlist_id", *P.video_row_columns())
+    won = last_write_wins(rows, "video_id", [*LATEST, "playlist_id"])
+    return won.select(*[c for c in won.columns if c not in (*LATEST, "playlist_id")])
 
 
 def ingest_videos(stored: DataFrame, playlist_pages: DataFrame, channel_pages: DataFrame,
