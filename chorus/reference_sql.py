@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("chorus.operators", "chorus.sources")
+_FOLDERS = ("chorus.operators", "chorus.sources", "chorus.streaming")
 
 
 def available() -> list[str]:
