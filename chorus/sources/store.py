@@ -36,8 +36,8 @@ class Store:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def versions(self, name: str) -> list[str]:
-        """Committed version folders of a table, oldest first."""
+    def _version_dirs(self, name: str) -> list[tuple[str, bool]]:
+        """All version folders of a table with whether each is committed, oldest first."""
         if not self.root:
             return []
         base = f"{self.root}/{name}"
@@ -48,9 +48,18 @@ class Store:
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
             if status.isDirectory() and leaf.startswith("v") and leaf[1:].isdigit():
-                if fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    found.append(leaf)
-        return [f"{base}/{v}" for v in sorted(found)]
+                found.append((leaf, bool(fs.exists(self._Path(status.getPath(), "_SUCCESS")))))
+        return [(f"{base}/{v}", ok) for v, ok in sorted(found)]
+
+    def versions(self, name: str) -> list[str]:
+        """Committed version folders of a table, oldest first."""
+        return [path for path, ok in self._version_dirs(name) if ok]
+
+    def next_version_path(self, name: str) -> str:
+        """Folder for the next version; numbers past any folder a failed write left behind."""
+        dirs = self._version_dirs(name)
+        number = int(dirs[-1][0].rsplit("/v", 1)[1]) + 1 if dirs else 1
+        return f"{self.root}/{name}/v{number:010d}"
 
     def location(self, name: str) -> str | None:
         """Path the current version of a table is read from, or None when it has none."""
@@ -83,9 +92,7 @@ class Store:
         if not self.root:
             raise RuntimeError("this store has no root folder to write to")
         schema = schema or TABLE_SCHEMAS.get(name) or df.schema
-        versions = self.versions(name)
-        number = int(versions[-1].rsplit("/v", 1)[1]) + 1 if versions else 1
-        path = f"{self.root}/{name}/v{number:010d}"
+        path = self.next_version_path(name)
         df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) \
             .write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schema).parquet(path)

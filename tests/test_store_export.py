@@ -35,3 +35,17 @@ def test_csv_export_round_trips_awkward_values(spark):
     for cid, title, _, ts in rows:
         assert got[cid][0] == title or (title in (None, "") and got[cid][0] in (None, ""))
         assert got[cid][1].replace(tzinfo=dt.timezone.utc) == ts
+
+
+def test_a_failed_write_does_not_block_the_next_version(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = Store(spark, root)
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    store.write("channels", spark.createDataFrame([("UC1", "a", "u", t)], CHANNELS))
+    os.makedirs(f"{root}/channels/v0000000002")  # what an interrupted write leaves: no _SUCCESS
+    assert len(store.versions("channels")) == 1
+    store.write("channels", spark.createDataFrame([("UC2", "b", "u", t)], CHANNELS))
+    assert store.versions("channels")[-1].endswith("v0000000003")
+    assert [r.channel_id for r in store.read("channels").collect()] == ["UC2"]
