@@ -2,8 +2,9 @@
 
 Jobs never write to a machine-local temporary folder. Outputs go under a shared folder read from
 the session: ``chorus.work.dir`` if set, else ``spark.checkpoint.dir``, else the checkpoint
-folder set on the SparkContext. Each job run takes a fresh sub-folder, so reruns never overwrite
-each other and a restarted job can find its earlier output.
+folder set on the SparkContext, else ``chorus-work`` under the session's warehouse folder
+(``spark.sql.warehouse.dir``, the session's own table storage). Each job run takes a fresh
+sub-folder, so reruns never overwrite each other and a restarted job can find its earlier output.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return f"{warehouse.rstrip('/')}/chorus-work"
     raise RuntimeError(
         "No shared output folder: set spark.checkpoint.dir (or chorus.work.dir) on the session"
     )
