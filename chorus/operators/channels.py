@@ -171,3 +171,22 @@ def sampled_sentiment_share(comments: DataFrame, videos: DataFrame, fraction: fl
     return agg.where(F.col("sampled") > 0).select(
         "channel_id", F.col("sampled").cast("bigint"), share("_sp", "sampled").alias("pos_share_est"),
         F.col("population").cast("bigint"))
+
+
+def video_engagement(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per stored video: stored and valid comments, distinct authors of valid comments, likes on
+    valid comments (total, mean skipping NULL) and the share of valid comments with any like."""
+    valid = F.col("is_valid") == 1
+    per_video = comments.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(valid).alias("valid_comments"),
+        F.countDistinct(F.when(valid, F.col("author_name"))).alias("authors"),
+        F.sum(F.when(valid, F.coalesce(F.col("like_count"), F.lit(0)))).alias("total_likes"),
+        F.avg(F.when(valid, F.col("like_count"))).alias("avg_likes"),
+        F.count_if(valid & (F.col("like_count") > 0)).alias("_liked"),
+    )
+    j = videos.select("video_id", "channel_id").join(per_video, "video_id", "left")
+    counts = ["comments", "valid_comments", "authors", "total_likes"]
+    return j.select("video_id", "channel_id",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+                    "avg_likes", share("_liked", "valid_comments").alias("liked_share"))

@@ -419,3 +419,9 @@ def stream_video_comment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
     return SM.stream_run_monitor(spark, root, new_run_dir(spark, "stream_run_monitor"))
+
+
+def video_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Comment, author and like statistics per stored video."""
+    t = Tables(spark, root)
+    return C.video_engagement(t.comments, t.videos)
