@@ -70,3 +70,25 @@ def test_fetch_error_windows_equal_brute_force(spark):
                                                        failed=("error", lambda e: int(e.notna().sum()))).reset_index()
     want["error_rate"] = want["failed"] / want["pages"]
     assert compare.diff(got, want[["source", "window_start", "pages", "failed", "error_rate"]]) is None
+
+
+def test_video_summary_stream_resumes_and_reuses_scores(spark):
+    from tests.test_pipeline import ContainsLetterScorer
+    from chorus.plans import pipeline
+    from chorus.sources.store import Store
+
+    root, src = landing_copy(spark, "sf0.001", ["comment_pages"], parts=4)
+    for name in ("playlist_pages", "channel_pages"):
+        getattr(src, name).write.parquet(f"{root}/{name}.parquet")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = sorted(f for f in os.listdir(f"{root}/comment_pages") if f.endswith(".parquet"))
+    hold = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for f in files[2:]:
+        shutil.move(f"{root}/comment_pages/{f}", f"{hold}/{f}")
+    ST.stream_video_summary(spark, root, out, max_files=1, scorer=ContainsLetterScorer())
+    for f in files[2:]:
+        shutil.move(f"{hold}/{f}", f"{root}/comment_pages/{f}")
+    got = ST.stream_video_summary(spark, root, out, max_files=1, scorer=ContainsLetterScorer())
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), seed=table_root("sf0.001"))
+    want = pipeline.run_pipeline(spark, table_root("sf0.001"), store, ContainsLetterScorer()).video_summary
+    assert compare.diff(got.toPandas(), want.toPandas()) is None
