@@ -71,47 +71,57 @@ def channel_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_sentiment_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Channels with at least 100 valid comments ranked by pooled positive and negative share."""
     return C.channel_sentiment_ranking(_summary(Tables(spark, root)))
 
 
 def top_negative_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the three videos with the highest negative share among videos with 20+ valid comments."""
     return C.top_negative_videos(_summary(Tables(spark, root)))
 
 
 def video_rank_in_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored video's valid comments, share of its channel's and rank within the channel."""
     t = Tables(spark, root)
     return C.video_rank_in_channel(t.comments, t.videos)
 
 
 def channel_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row per stored channel: videos, valid comments, shares, authors, top video."""
     t = Tables(spark, root)
     return C.channel_overview(t.channels, t.videos, t.comments)
 
 
 def like_weighted_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, sentiment shares with each valid comment weighted by one plus its likes."""
     return C.like_weighted_sentiment(Tables(spark, root).comments)
 
 
 def top_liked_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, the five most-liked valid comments with their labels."""
     return C.top_liked_comments(Tables(spark, root).comments)
 
 
 def comment_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, valid comment lengths and how many exceed the model's input window."""
     t = Tables(spark, root)
     return C.comment_length_profile(t.comments, t.videos)
 
 
 def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, approximate median, 90th and 99th percentile of valid comment length."""
     t = Tables(spark, root)
     return C.approx_comment_length_quantiles(t.comments, t.videos)
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, a sketch estimate of distinct commenting authors."""
     t = Tables(spark, root)
     return C.approx_distinct_authors(t.comments, t.videos)
 
 
 def sampled_sentiment_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, positive share estimated from a 5% Bernoulli sample, with the exact population."""
     t = Tables(spark, root)
     return C.sampled_sentiment_share(t.comments, t.videos)
 
@@ -119,25 +129,30 @@ def sampled_sentiment_share(spark: SparkSession, root: str) -> DataFrame:
 # -- time ----------------------------------------------------------------------------------
 
 def monthly_channel_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and UTC month of publication: valid comments, label counts, share, mean confidence."""
     t = Tables(spark, root)
     return A.monthly_channel_sentiment(t.comments, t.videos)
 
 
 def daily_comment_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and UTC day: valid and negative comments, and a trailing seven-day total."""
     t = Tables(spark, root)
     return A.daily_comment_volume(t.comments, t.videos)
 
 
 def hourly_comment_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and UTC hour of day: valid comments, their share and negative share."""
     t = Tables(spark, root)
     return A.hourly_comment_activity(t.comments, t.videos)
 
 
 def negative_burst_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a video's negative comments spike far above its previous week."""
     return A.negative_burst_days(Tables(spark, root).comments)
 
 
 def video_comment_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per video with a publish time: valid comments within a day and a week, early ones, first comment."""
     t = Tables(spark, root)
     return A.video_comment_velocity(t.comments, t.videos)
 
@@ -145,33 +160,40 @@ def video_comment_velocity(spark: SparkSession, root: str) -> DataFrame:
 # -- authors -------------------------------------------------------------------------------
 
 def prolific_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 authors with the most stored comments, with their reach over videos and channels."""
     t = Tables(spark, root)
     return U.prolific_authors(t.comments, t.videos)
 
 
 def cross_channel_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Authors commenting under two or more channels."""
     t = Tables(spark, root)
     return U.cross_channel_authors(t.comments, t.videos)
 
 
 def author_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per author with five or more valid comments: label shares and mean confidence."""
     return U.author_sentiment_profile(Tables(spark, root).comments)
 
 
 def spam_repeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, lower-cased texts posted by three or more distinct authors."""
     return U.spam_repeated_texts(Tables(spark, root).comments)
 
 
 def approx_top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Authors who wrote at least 0.2% of all comments with an author."""
     return U.approx_top_authors(Tables(spark, root).comments)
 
 
 def new_commenters_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and month: active, first-time and returning authors."""
     t = Tables(spark, root)
     return U.new_commenters_monthly(t.comments, t.videos)
 
 
 def shared_audience_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channel pairs sharing two or more authors, with the Jaccard overlap of their audiences."""
     t = Tables(spark, root)
     return U.shared_audience_channels(t.comments, t.videos)
 
@@ -179,53 +201,65 @@ def shared_audience_channels(spark: SparkSession, root: str) -> DataFrame:
 # -- quality -------------------------------------------------------------------------------
 
 def key_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """NULL keys, repeated keys, NULL foreign keys and orphans of the three stored tables."""
     t = Tables(spark, root)
     return Q.key_integrity(t.channels, t.videos, t.comments)
 
 
 def label_values(spark: SparkSession, root: str) -> DataFrame:
+    """Stored comments per exact label and validity flag, flagging labels outside the model's set."""
     return Q.label_values(Tables(spark, root).comments)
 
 
 def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of stored comments carrying both a label and a usable score."""
     return Q.sentiment_coverage(Tables(spark, root).comments)
 
 
 def capture_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: stored videos, their comments, non-empty ones and labelled ones."""
     t = Tables(spark, root)
     return Q.capture_quality(t.videos, t.comments)
 
 
 def clean_comment_text(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned text, blank flag and whether cleaning changed it, per stored comment."""
     return Q.clean_comment_text(Tables(spark, root).comments)
 
 
 def scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Stored comments with non-empty text that need (re)scoring, with the first reason."""
     return Q.scoring_backlog(Tables(spark, root).comments)
 
 
 def late_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Stored comments timestamped before their video was published."""
     t = Tables(spark, root)
     return Q.late_comments(t.comments, t.videos)
 
 
 def completion_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of logged runs with all six stages done."""
     return Q.completion_rate(Tables(spark, root).run_stages)
 
 
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    """For unfinished runs, the stage to restart from and whether it failed there."""
     return Q.resume_stopped_runs(Tables(spark, root).run_stages)
 
 
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed pages per source and error text, with the requests and runs they hit."""
     return Q.fetch_error_summary(_pages(Tables(spark, root)))
 
 
 def repeated_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landing duplicates per page table: rows, distinct rows and repeated page keys."""
     return Q.repeated_page_rows(_pages(Tables(spark, root)))
 
 
 def run_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: inputs, pages per source, failed pages, comment items and videos requested."""
     t = Tables(spark, root)
     return Q.run_ingest_stats(t.channel_requests, _pages(t))
 
@@ -233,23 +267,28 @@ def run_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
 # -- reading pages -------------------------------------------------------------------------
 
 def read_comment_items(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per item of every successful comment page, with its position."""
     return P.comment_items(Tables(spark, root).comment_pages)
 
 
 def read_search_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked candidate channels per searched handle and run."""
     return P.search_hits(Tables(spark, root).search_pages).drop("fetched_at")
 
 
 def parse_channel_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel input classified as a direct channel id or a handle to search."""
     return I.parse_channel_inputs(Tables(spark, root).channel_requests).select("request_id", "channel_id", "handle")
 
 
 def resolve_channel_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel input resolved to a channel id, with a status instead of failing."""
     t = Tables(spark, root)
     return I.resolve_channel_inputs(t.channel_requests, t.search_pages)
 
 
 def comment_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
+    """One row per failed comment fetch (run, video) with reason, page and items discarded."""
     return I.comment_fetch_errors(Tables(spark, root).comment_pages)
 
 
@@ -306,20 +345,24 @@ def comments_as_of(spark: SparkSession, root: str) -> DataFrame:
 # -- history and paging --------------------------------------------------------------------
 
 def video_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per video listed in any landed playlist page: first sighting, runs, and whether it was stored."""
     t = Tables(spark, root)
     return H.video_first_seen(t.playlist_pages, t.videos)
 
 
 def comment_like_growth(spark: SparkSession, root: str) -> DataFrame:
+    """For comments fetched in two or more runs, like counts at the first and the last fetch."""
     return H.comment_like_growth(Tables(spark, root).comment_pages)
 
 
 def new_comments_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: kept items, comments, comments new to the store and earlier runs, refetches."""
     t = Tables(spark, root)
     return H.new_comments_per_run(t.comment_pages, t.comments, MAX_COMMENTS)
 
 
 def handle_resolution_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Handles whose top search hit differs between runs."""
     return H.handle_resolution_conflicts(Tables(spark, root).search_pages)
 
 
@@ -331,10 +374,12 @@ def channel_title_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_comment_paging(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of each run's comment fetch per video by following page tokens."""
     return G.replay_comment_paging(Tables(spark, root).comment_pages, MAX_COMMENTS)
 
 
 def replay_playlist_paging(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of each run's upload-list fetch per playlist by following page tokens."""
     return G.replay_playlist_paging(Tables(spark, root).playlist_pages, N_VIDEOS)
 
 
@@ -410,14 +455,17 @@ def stream_video_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming monitor: pages, failures and error rate per source and ten-minute window."""
     return SM.stream_fetch_errors(spark, root, new_run_dir(spark, "stream_fetch_errors"))
 
 
 def stream_video_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming monitor: comment items and pages per video and hour of fetching."""
     return SM.stream_video_comment_counts(spark, root, new_run_dir(spark, "stream_video_comment_counts"))
 
 
 def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming monitor: stages done, status and restarts of every run from its stage log."""
     return SM.stream_run_monitor(spark, root, new_run_dir(spark, "stream_run_monitor"))
 
 
