@@ -36,7 +36,7 @@ def stream_fetch_errors(spark: SparkSession, root: str, out_dir: str, max_files:
     )
     log = ChangeLog(out_dir, ["source", "window_start"])
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(log.write_batch), f"{out_dir}/checkpoint")
-    cur = log.current(spark, StructType.fromDDL("source string, window_start timestamp, pages bigint, failed bigint"))
+    cur = log.snapshot(spark, StructType.fromDDL("source string, window_start timestamp, pages bigint, failed bigint"))
     return cur.select("source", "window_start", "pages", "failed",
                       F.try_divide(F.col("failed").cast("double"), F.col("pages")).alias("error_rate"))
 
@@ -53,7 +53,7 @@ def stream_video_comment_counts(spark: SparkSession, root: str, out_dir: str,
     ).select("video_id", "window_start", "items", F.size("_pages").cast("bigint").alias("pages"))
     log = ChangeLog(out_dir, ["video_id", "window_start"])
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(log.write_batch), f"{out_dir}/checkpoint")
-    cur = log.current(spark, StructType.fromDDL("video_id string, window_start timestamp, items bigint, pages bigint"))
+    cur = log.snapshot(spark, StructType.fromDDL("video_id string, window_start timestamp, items bigint, pages bigint"))
     return cur.where(F.col("items") > 0)
 
 
@@ -67,4 +67,4 @@ def stream_run_monitor(spark: SparkSession, root: str, out_dir: str, max_files:
     flags_schema = StructType.fromDDL(
         "run_id bigint, last_logged_at timestamp, "
         + ", ".join(f"done_{s} boolean, false_{s} bigint" for s in RUN_STAGE_ORDER))
-    return Q.run_status_from_flags(log.current(spark, flags_schema))
+    return Q.run_status_from_flags(log.snapshot(spark, flags_schema))

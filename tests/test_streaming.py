@@ -92,3 +92,18 @@ def test_video_summary_stream_resumes_and_reuses_scores(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), seed=table_root("sf0.001"))
     want = pipeline.run_pipeline(spark, table_root("sf0.001"), store, ContainsLetterScorer()).video_summary
     assert compare.diff(got.toPandas(), want.toPandas()) is None
+
+
+def test_run_monitor_restarts_on_snapshots(spark):
+    root, src = landing_copy(spark, "sf0.1", ["run_stages"], parts=4)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = sorted(f for f in os.listdir(f"{root}/run_stages") if f.endswith(".parquet"))
+    hold = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for f in files[1:]:
+        shutil.move(f"{root}/run_stages/{f}", f"{hold}/{f}")
+    SM.stream_run_monitor(spark, root, out, max_files=1)
+    for f in files[1:]:
+        shutil.move(f"{hold}/{f}", f"{root}/run_stages/{f}")
+    got = SM.stream_run_monitor(spark, root, out, max_files=1)
+    assert len(os.listdir(f"{out}/snapshots")) == 2
+    assert compare.diff(got.toPandas(), Q.run_status(src.run_stages).toPandas()) is None
