@@ -37,3 +37,20 @@ def test_last_write_wins_and_upsert(spark, rows, parts):
     twice = upsert(once, batch, "k")
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert {r.k for r in once.collect()} == {"z"} | {r[0] for r in rows} | {"a"}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from chorus import compare
+    from chorus.operators import ingest as I
+    from chorus.operators import summaries as S
+    from chorus.sources.tables import Tables
+    from tests.conftest import table_root
+
+    t = Tables(spark, table_root("odd"))
+    base_batch = I.comment_batch(t.comment_pages).toPandas()
+    base_summary = S.video_summary(t.comments, t.videos).toPandas()
+    for parts in (1, 7):
+        pages = t.comment_pages.repartition(parts)
+        comments = t.comments.repartition(parts)
+        assert compare.diff(I.comment_batch(pages).toPandas(), base_batch) is None
+        assert compare.diff(S.video_summary(comments, t.videos).toPandas(), base_summary) is None
