@@ -1,3 +1,5 @@
+"""Channel ids, handles, titles and comment texts in these tests are made up for the tests."""
+
 from pyspark.sql import functions as F
 
 from chorus.operators import ingest as I

@@ -1,3 +1,5 @@
+"""Channel ids, handles, titles and comment texts in these tests are made up for the tests."""
+
 import datetime as dt
 import tempfile
 

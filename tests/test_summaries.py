@@ -1,3 +1,5 @@
+"""Channel ids, handles, titles and comment texts in these tests are made up for the tests."""
+
 from chorus.operators import summaries as S
 from chorus.schemas import CHANNELS, COMMENTS, VIDEOS
 

@@ -1,3 +1,5 @@
+"""Channel ids, handles, titles and comment texts in these tests are made up for the tests."""
+
 from chorus.functions.inputs import parse_channel_input
 from chorus.functions.text import WHITESPACE, char_length, clean_text, word_count
 
