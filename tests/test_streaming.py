@@ -41,6 +41,8 @@ def test_stream_ingest_survives_restart_and_equals_batch(spark):
     got = ST.stream_comment_ingest(spark, root, out, max_files=1)
     want = I.ingest_comments(src.comments, I.comment_batch(pages)).drop("sentiment_label", "sentiment_score")
     assert compare.diff(got.toPandas(), want.toPandas()) is None
+    quarantine = ST.CommentIngestStream(spark, out).quarantined()
+    assert compare.diff(quarantine.toPandas(), I.comment_fetch_errors(pages).toPandas()) is None
 
 
 def test_run_monitor_equals_batch_status(spark):
