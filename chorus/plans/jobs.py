@@ -393,7 +393,7 @@ def score_comments(spark: SparkSession, root: str) -> DataFrame:
     """Label each comment of the landed batch (one per comment id) with the configured scorer."""
     t = Tables(spark, root)
     batch = I.comment_batch(t.comment_pages, MAX_COMMENTS)
-    return R.score_comments(batch, _scorer(t))
+    return R.score_comments(batch, _scorer(t), known=R.known_scores(t.comments))
 
 
 def rescore_drift(spark: SparkSession, root: str) -> DataFrame:
