@@ -117,3 +117,17 @@ def test_ingest_over_odd_rows_has_unique_keys(spark):
     dupes = merged.groupBy("comment_id").count().where(F.col("count") > 1).count()
     assert dupes == 0
     assert merged.count() >= t.comments.count()
+
+
+def test_handle_conflicts_across_runs(spark):
+    from chorus.operators.history import handle_resolution_conflicts
+
+    sp = pages_df(spark, [page("Stable", 0, search_body(["UCa"]), run_id=1, minute=0),
+                          page("Stable", 0, search_body(["UCa", "UCb"]), run_id=2, minute=5),
+                          page("moving", 0, search_body(["UCa"]), run_id=1, minute=0),
+                          page("moving", 0, search_body(["UCb", "UCa"]), run_id=2, minute=9),
+                          page("moving", 0, search_body(["UCc"]), run_id=3, minute=9),
+                          page("Moving", 0, search_body(["UCz"]), run_id=4, minute=1),
+                          page("moving", 0, error="HttpError 500", run_id=5, minute=20)])
+    rows = [(r.handle, r.channels, r.runs, r.latest_channel_id) for r in handle_resolution_conflicts(sp).collect()]
+    assert rows == [("moving", 3, 3, "UCc")]
