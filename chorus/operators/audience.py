@@ -134,7 +134,11 @@ def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
     channels = np.array(sorted(pdf["channel_id"].unique()), dtype=object)
     c_idx = np.searchsorted(channels, pdf["channel_id"].to_numpy(dtype=object))
     a_idx, _ = pd.factorize(pdf["author_name"])
-    m = np.zeros((a_idx.max() + 1, len(channels)), dtype=np.float64)
+    n_authors = a_idx.max() + 1
+    # float32 products are exact while every count stays below 2**24 (a count is at most the
+    # block's author count); larger blocks use float64.
+    dtype = np.float32 if n_authors < (1 << 24) else np.float64
+    m = np.zeros((n_authors, len(channels)), dtype=dtype)
     m[a_idx, c_idx] = 1.0
     gram = m.T @ m
     ia, ib = np.triu_indices(len(channels), 1)
@@ -148,23 +152,32 @@ def shared_audience_channels(comments: DataFrame, videos: DataFrame, min_shared:
                              cells_per_block: int = 10_000_000) -> DataFrame:
     """Channel pairs sharing at least ``min_shared`` authors, with the Jaccard overlap.
 
-    Distinct (author, channel) pairs are hashed by author into blocks sized so that a block's
-    author x channel matrix stays within ``cells_per_block`` cells; each block yields its pair
-    counts and the blocks' counts are summed. A hot channel spreads over all blocks, and no
-    author's channels are expanded into pairs.
+    Distinct (author, channel) memberships of authors under two or more channels are split into
+    blocks of authors; each block's author x channel matrix yields its pair counts and the blocks'
+    counts are summed, so no author's channels are expanded into pairs. An author's block is keyed
+    by its smallest channel id (authors of one audience share channels, which keeps each block's
+    matrix narrow) and a hash sub-block, with as many sub-blocks per key as keep the matrix within
+    ``cells_per_block`` cells, so a hot channel spreads over many blocks. The largest channel's
+    audience is never dropped or sampled.
     """
     c = _authored(comments).select("author_name", "video_id")
     v = videos.select("video_id", "channel_id").where(F.col("channel_id").isNotNull())
     spark = comments.sparkSession
     ship_package(spark)
-    # Distinct memberships feed three computations; a reliable checkpoint computes them once.
+    # Distinct memberships feed several computations; a reliable checkpoint computes them once.
     members = checkpoint(spark, c.join(v, "video_id").select("author_name", "channel_id").distinct())
     sizes = members.groupBy("channel_id").agg(F.count(F.lit(1)).alias("authors"))
-    stats = members.agg(F.countDistinct("author_name").alias("a"), F.countDistinct("channel_id").alias("c")).first()
-    n_authors, n_channels = int(stats["a"] or 0), int(stats["c"] or 0)
-    blocks = max(1, -(-n_authors * max(n_channels, 1) // cells_per_block))
-    blocked = members.withColumn("_block", F.pmod(F.xxhash64("author_name"), F.lit(blocks)))
-    partial = blocked.groupBy("_block").applyInPandas(_block_overlaps, _PAIR_SCHEMA)
+    # Only authors under two or more channels can be shared; the others never enter a block.
+    per_author = members.groupBy("author_name").agg(F.min("channel_id").alias("_home"),
+                                                    F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    multi = members.join(per_author.select("author_name", "_home"), "author_name")
+    groups = multi.groupBy("_home").agg(F.countDistinct("author_name").alias("_na"),
+                                        F.countDistinct("channel_id").alias("_nc"))
+    groups = groups.select("_home", F.greatest(F.lit(1), F.ceil(F.col("_na") * F.col("_nc") / F.lit(cells_per_block)))
+                           .cast("bigint").alias("_subs"))
+    blocked = multi.join(groups, "_home").withColumn(
+        "_sub", F.pmod(F.xxhash64("author_name"), F.col("_subs"))).drop("_subs")
+    partial = blocked.groupBy("_home", "_sub").applyInPandas(_block_overlaps, _PAIR_SCHEMA)
     pairs = partial.groupBy("channel_a", "channel_b").agg(F.sum("shared").alias("shared_authors"))
     pairs = pairs.where(F.col("shared_authors") >= min_shared)
     sa = sizes.select(F.col("channel_id").alias("channel_a"), F.col("authors").alias("_na"))
