@@ -325,7 +325,9 @@ def _ingest_comments(spark: SparkSession, root: str, job: str, before=None) -> D
     pages = t.comment_pages
     errors = I.comment_fetch_errors(pages if before is None else pages.where(before))
     store.write("comment_fetch_errors", errors, errors.schema)
-    batch = I.comment_batch(pages, MAX_COMMENTS, before)
+    # The batch is written once: the merge counts its keys and then reads it again.
+    batch_df = I.comment_batch(pages, MAX_COMMENTS, before)
+    batch = store.write("comment_batch", batch_df, batch_df.schema)
     merged = store.write("comments", I.ingest_comments(t.comments, batch))
     return merged.drop("sentiment_label", "sentiment_score")
 

@@ -56,3 +56,11 @@ def test_results_do_not_depend_on_partitioning(spark):
         comments = t.comments.repartition(parts)
         assert compare.diff(I.comment_batch(pages).toPandas(), base_batch) is None
         assert compare.diff(S.video_summary(comments, t.videos).toPandas(), base_summary) is None
+
+
+def test_upsert_gives_the_same_rows_with_and_without_broadcast(spark):
+    current = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v int")
+    batch = spark.createDataFrame([(f"k{i}", -i) for i in range(40, 60)], "k string, v int")
+    a = sorted(map(tuple, upsert(current, batch, "k", broadcast_keys=0).collect()))
+    b = sorted(map(tuple, upsert(current, batch, "k", broadcast_keys=100).collect()))
+    assert a == b and len(a) == 60
