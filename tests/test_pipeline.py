@@ -75,3 +75,12 @@ def test_completion_resume_and_status(spark):
     status = {r.run_id: (r.stages_done, r.status, r.restarts) for r in Q.run_status(log).collect()}
     assert status == {1: (6, "complete", 0), 2: (1, "failed", 0), 3: (1, "stopped", 0), 4: (6, "complete", 1),
                       5: (0, "stopped", 0)}
+
+
+def test_repeated_failed_line_counts_one_restart(spark):
+    rows = [(7, s, True, i) for i, s in enumerate(STAGES) if s != "score"]
+    rows += [(7, "score", False, 10), (7, "score", False, 10), (7, " SCORE", False, 12)]
+    rows += [(7, "score", True, 20)]
+    status = {r.run_id: (r.stages_done, r.status, r.restarts) for r in Q.run_status(_log(spark, rows)).collect()}
+    # The line at minute 10 arrives twice and counts once; the untrimmed name at minute 12 is a second failure.
+    assert status == {7: (6, "complete", 2)}
