@@ -10,7 +10,10 @@ sub-folder, so reruns never overwrite each other and a restarted job can find it
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -70,31 +73,20 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers.
 
-    Jobs with pandas UDFs pickle functions by module path, so workers must import ``chorus``.
-    When the package is not installed on the cluster, it is zipped once into the shared work
-    folder and added with ``addPyFile``. Idempotent per SparkContext.
+    Jobs with pandas or Arrow functions pickle them by module path, so workers must import
+    ``chorus``. Unless it is installed on the cluster (``chorus.package.installed=true``), the
+    driver zips it once per SparkContext and Spark's own file distribution sends it to the
+    executors, whatever the shared folder's file system is.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    if spark.conf.get("chorus.package.installed", "false") == "true":
-        _SHIPPED.add(sc.applicationId)
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = f"{work_dir(spark)}/chorus/package/{uuid.uuid4().hex[:8]}"
-    local_target = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    if "://" in local_target:
-        raise RuntimeError("install the chorus package on the cluster and set chorus.package.installed=true")
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "chorus.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    if spark.conf.get("chorus.package.installed", "false") != "true":
+        package = Path(__file__).resolve().parent
+        archive = Path(tempfile.mkdtemp(prefix="chorus-package-")) / "chorus.zip"
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+            for file in package.rglob("*"):
+                if file.suffix in (".py", ".sql"):
+                    zipped.write(file, file.relative_to(package.parent))
+        sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
