@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.llm import exact, mixing, simhash
+from chorus.llm import exact, licenses, mixing, packing, quality, simhash, sketches, token_files
 from chorus.llm.common import read
 from chorus.session import new_run_dir
 
@@ -23,3 +23,30 @@ def deduplicate_exact(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ in two bits or fewer."""
     return simhash.near_duplicates(read(spark, root, "documents"), length=3)
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Containment fingerprints of all documents and of edited copies, and how alike they are."""
+    return sketches.compare_with_following(read(spark, root, "documents"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licenses.scan_licenses(read(spark, root, "documents"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded and packed into sequences of 2,048 tokens."""
+    return packing.pack_documents(read(spark, root, "documents"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    return quality.score_documents(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def token_file(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written as one token file in ``doc_id`` order and read back."""
+    path = f"{new_run_dir(spark, 'token-file')}/tokens"
+    token_files.write_tokens(read(spark, root, "documents"), path)
+    return token_files.read_documents(spark, path)
