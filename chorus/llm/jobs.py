@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.llm import exact, licenses, mixing, packing, quality, simhash, sketches, token_files
+from chorus.llm import exact, licenses, mixing, packing, passages, quality, simhash, sketches, token_files
 from chorus.llm.common import read
 from chorus.session import new_run_dir
 
@@ -50,3 +50,8 @@ def token_file(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'token-file')}/tokens"
     token_files.write_tokens(read(spark, root, "documents"), path)
     return token_files.read_documents(spark, path)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without passages of 100 bytes or more that occur earlier."""
+    return passages.removal_digests(read(spark, root, "documents"))
