@@ -255,8 +255,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     text = whole()
-    rows = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"),
-                       F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF)).alias("tag"), text.cast("binary").alias("text"))
+    rows = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), text.cast("binary").alias("text"))
+    # Texts under one id are told apart by a tag; where ids are unique, zeros keep the shuffled rows small.
+    repeated = not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+    tag = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)) if repeated else F.lit(0).cast("long")
+    rows = rows.select("doc_id", tag.alias("tag"), "text")
     parsed = rows.mapInArrow(_parse, ", ".join(f"{name} long" for name in _PHRASE))
     found = parsed.repartition("key").sortWithinPartitions("key", "content", "doc_id", "first", "size_tag").mapInArrow(
         _dictionary, "doc_id long, tag long, first long, last long, repeat boolean")

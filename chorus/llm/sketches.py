@@ -91,7 +91,8 @@ def with_following(docs: DataFrame, pieces: int | None = None) -> DataFrame:
     """
     pieces = pieces or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select("doc_id").repartitionByRange(pieces, "doc_id")
-    starts = sorted(r[0] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect() if r[0] is not None)
+    firsts = ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first")).collect()  # one for each range
+    starts = sorted(row["first"] for row in firsts if row["first"] is not None)
     bounds = np.array(starts, np.int64)
 
     @F.pandas_udf("array<int>")
