@@ -43,7 +43,7 @@ def _fetch_partition(kind: str, transport, cap: int):
                     try:
                         body, error = transport(kind, request_id, token, _page_size(kind, cap))
                     except Exception as exc:
-                        body, error = None, f"{type(exc).__name__}: {exc}"[:500]
+                        body, error = None, f"{type(exc).__name__}: {exc}"
                     out.append((request_id, page_no, token, None if error else body, error, int(run_id),
                                 _dt.datetime.now(_dt.timezone.utc)))
                     if error or body is None:

@@ -29,3 +29,11 @@ def test_fetch_follows_tokens_stops_at_cap_and_records_errors(spark):
     assert walks == {"v1": (2, 150, "cap"), "v2": (2, 1, "error")}
     assert I.comment_batch(landed, 150).count() == 150
     landed.unpersist()
+
+
+def test_long_error_texts_are_kept_whole(spark):
+    def failing(kind, request_id, token, size):  # made up: an API that answers with a very long error
+        raise ValueError("x" * 2000)
+
+    request = spark.createDataFrame([(1, "v1")], "run_id long, request_id string")
+    assert fetch_pages(request, "comment", failing, cap=10, parallelism=1).first().error == "ValueError: " + "x" * 2000

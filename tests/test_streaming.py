@@ -109,3 +109,10 @@ def test_run_monitor_restarts_on_snapshots(spark):
     got = SM.stream_run_monitor(spark, root, out, max_files=1)
     assert len(os.listdir(f"{out}/snapshots")) == 2
     assert compare.diff(got.toPandas(), Q.run_status(src.run_stages).toPandas()) is None
+
+
+def test_rows_a_microsecond_apart_have_different_keys(spark):
+    from chorus.streaming.common import row_key
+
+    times = spark.sql("SELECT explode(array(timestamp_micros(1), timestamp_micros(2), timestamp_micros(2))) AS at")
+    assert row_key(times).select("_row_key").distinct().count() == 2
