@@ -141,12 +141,35 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = _settle(rows)
         marks = rows[(kind == _SEVERAL) & _new(rows[:, 0])].copy()
         marks[:, 1:] = 0
-        passing = kind != _ENTRY
-        rows[passing, 0] = rows[passing, 2] * 0x9E3779B1 + rows[passing, 3]
-        rows, kind = np.concatenate([rows, marks]), np.concatenate([kind, np.full(len(marks), _MARK)])
+        passing, passing_kind = _joined(rows[kind != _ENTRY], kind[kind != _ENTRY])
+        rows = np.concatenate([rows[kind == _ENTRY], passing, marks])
+        kind = np.concatenate([kind[kind == _ENTRY], passing_kind, np.full(len(marks), _MARK)])
         yield pa.RecordBatch.from_arrays([*map(pa.array, rows.T), pa.array(kind.astype(np.int64))], _PHRASE)
 
 
+def _joined(rows: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Settled phrases with neighbours of one kind joined, as only their place still matters."""
+    order = np.lexsort((rows[:, 3], kind, rows[:, 4] >> 24, rows[:, 2]))
+    rows, kind = rows[order], kind[order]
+    doc_id, first, tag = rows[:, 2], rows[:, 3], rows[:, 4] >> 24
+    last = first + (rows[:, 4] & 0xFFFFFF)
+    new = _new(doc_id, tag, kind, first // BLOCK)
+    new[1:] |= first[1:] != last[:-1] + 1
+    heads = np.flatnonzero(new)
+    ends = last[np.append(heads[1:], len(rows)) - 1] if len(rows) else last
+    doc_id, first, tag = doc_id[heads], first[heads], tag[heads]
+    spread = doc_id * 0x9E3779B1 + first
+    return np.column_stack([spread, np.zeros_like(first), doc_id, first, (ends - first) | tag << 24]), kind[heads]
+
+
+def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbouring starts; no run is longer than a block."""
+    starts = np.unique(starts)
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (starts[1:] % BLOCK == 0)
+    return starts[new], starts[np.append(new[1:], True)] if len(starts) else starts
+
+
 def _settle(rows: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
     """The kind of each sorted phrase: a repeat, the only entry of its trigger, or one of several."""
     trigger, content, doc_id, first, tag = rows.T
@@ -190,13 +213,13 @@ def _result(text: bytes, first: np.ndarray, last: np.ndarray) -> dict:
 
 
 _SETTLED = pa.schema([("doc_id", pa.int64()), ("tag", pa.int64()), ("text", pa.binary()), ("first", pa.list_(pa.int64())),
-                      ("last", pa.list_(pa.int64())), ("ask_start", pa.list_(pa.int64())), ("ask_hash", pa.list_(pa.int64()))])
+                      ("last", pa.list_(pa.int64())), ("ask_first", pa.list_(pa.int64())), ("ask_last", pa.list_(pa.int64()))])
 _SETTLED_TYPE = ("doc_id long, tag long, text binary, first array<long>, last array<long>, "
-                 "ask_start array<long>, ask_hash array<long>")
+                 "ask_first array<long>, ask_last array<long>")
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of dictionary entries to compare, once per batch; the batch's own repeats are settled."""
+    """Places of the strings of dictionary entries to compare, once per batch; the batch's own repeats are settled."""
     for batch in batches:
         rows, asked = [], []
         for number, (doc_id, tag, text, found) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
@@ -218,11 +241,33 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = np.flatnonzero(_new(asked[:, 4]))
             for a, b in zip(cuts, [*cuts[1:], len(asked)]):
                 row, own, again = rows[asked[a, 4]], asked[a:b], repeat[a:b]
-                row[3], row[4] = (np.concatenate([row[i], own[again, 2]]) for i in (3, 4))
-                row[5], row[6] = own[~again, 2], own[~again, 0]
+                row[3], row[4] = (np.concatenate([row[i], runs]) for i, runs in zip((3, 4), _runs(own[again, 2])))
+                row[5], row[6] = _runs(own[~again, 2])
         yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), _SETTLED)], schema=_SETTLED)
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of each string to compare, in batches of about a block."""
+    for batch in batches:
+        held, size = [], 0
+        for doc_id, tag, text, first, last in zip(*(c.to_pylist() for c in batch.columns)):
+            first, last = np.array(first), np.array(last)
+            block = np.cumsum(last - first + 1) // BLOCK
+            for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(block)) + 1):
+                start, hashed = string_hashes(text, first[part], last[part])
+                held.append(np.column_stack([hashed.view(np.int64), np.full(len(start), doc_id), start, np.full(len(start), tag)]))
+                size += len(start)
+                if size >= BLOCK:
+                    yield _asked(held)
+                    held, size = [], 0
+        if held:
+            yield _asked(held)
+
+
+def _asked(rows: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows).T], ["ask_hash", "doc_id", "ask_start", "tag"])
+
+
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 2: of strings sorted by hash and place, those that are not the first of their kind."""
     for hashed, doc_id, start, tag in _whole_groups(batches):
@@ -268,14 +313,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<first: long, last: long, repeat: boolean>>")
     held = stored(rows.join(found, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", F.coalesce("found", none))
                   .mapInArrow(_suffixes, _SETTLED_TYPE), "passages-settled")
-    asked = held.where(F.size("ask_start") > 0).select("doc_id", "tag", F.inline(F.arrays_zip("ask_hash", "ask_start")))
-    later = asked.select("ask_hash", "doc_id", "ask_start", "tag").repartition("ask_hash").sortWithinPartitions(
+    # The hashes are made again from the texts rather than kept, as eight bytes a string outweigh the text.
+    asked = held.where(F.size("ask_first") > 0).select("doc_id", "tag", "text", "ask_first", "ask_last").mapInArrow(
+        _strings, "ask_hash long, doc_id long, ask_start long, tag long")
+    later = asked.repartition("ask_hash").sortWithinPartitions(
         "ask_hash", "doc_id", "ask_start", "tag").mapInArrow(_later, "doc_id long, tag long, start long")
     later = stored(later.groupBy("doc_id", "tag").agg(F.collect_set("start").alias("more")), "passages-later")
     columns = ["doc_id", "text", "first", "last", "more"]
     # Only texts with strings that were compared can have more to cut, so only they are shuffled again.
-    done = held.where(F.size("ask_start") == 0).withColumn("more", F.lit(None).cast("array<long>")).select(columns)
-    rest = held.where(F.size("ask_start") > 0).join(later, ["doc_id", "tag"], "left").select(columns)
+    done = held.where(F.size("ask_first") == 0).withColumn("more", F.lit(None).cast("array<long>")).select(columns)
+    rest = held.where(F.size("ask_first") > 0).join(later, ["doc_id", "tag"], "left").select(columns)
     return done.union(rest).mapInArrow(_cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
 
 
