@@ -144,8 +144,9 @@ def channel_batch(channel_pages: DataFrame) -> DataFrame:
     return won.select("channel_id", "channel_title", "channel_url", "retrieved_at")
 
 
-def ingest_channels(stored: DataFrame, channel_pages: DataFrame) -> DataFrame:
-    return upsert(stored, channel_batch(channel_pages), "channel_id")
+def ingest_channels(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of channel rows, best a written one, into the stored channels."""
+    return upsert(stored, batch, "channel_id")
 
 
 def channel_page_errors(channel_pages: DataFrame) -> DataFrame:
@@ -187,9 +188,9 @@ def video_batch(playlist_pages: DataFrame, channel_pages: DataFrame, n_videos: i
     return won.select(*[c for c in won.columns if c not in (*LATEST, "playlist_id")])
 
 
-def ingest_videos(stored: DataFrame, playlist_pages: DataFrame, channel_pages: DataFrame,
-                  n_videos: int = 10) -> DataFrame:
-    return upsert(stored, video_batch(playlist_pages, channel_pages, n_videos), "video_id")
+def ingest_videos(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of video rows, best a written one, into the stored videos."""
+    return upsert(stored, batch, "video_id")
 
 
 def playlist_page_errors(playlist_pages: DataFrame) -> DataFrame:

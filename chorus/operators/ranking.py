@@ -26,12 +26,12 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``value`` is strictly larger (NULLs rank last)."""
     from chorus.session import checkpoint
 
-    # The distinct values are materialised once (a reliable checkpoint), so the range sampling
-    # job and the ranking job do not both recompute the input.
+    # Reliable checkpoints: the first keeps range sampling from recomputing the input, the second
+    # fixes each value's partition, on which ranks and offsets must agree.
     counts = checkpoint(df.sparkSession, df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     order = F.col(value).desc_nulls_last()
-    ranged = counts.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id())
+    ranged = checkpoint(df.sparkSession, counts.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id()))
     inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
     totals = local.groupBy("_pid").agg(F.sum("_cnt").alias("_n"))

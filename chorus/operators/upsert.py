@@ -21,25 +21,13 @@ def last_write_wins(batch: DataFrame, key: str | Sequence[str], order: Sequence[
     return batch.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols])
 
 
-BROADCAST_KEYS = 5_000_000
-
-
-def upsert(current: DataFrame, batch: DataFrame, key: str | Sequence[str],
-           broadcast_keys: int | None = None) -> DataFrame:
+def upsert(current: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Stored rows whose key is not in the batch, unchanged, plus every batch row (whole-row
     replace: a NULL in the batch overwrites an old value).
 
-    The batch keys are counted first; when there are at most ``broadcast_keys`` of them (default
-    from ``chorus.merge.broadcastKeys``, else 5 million, a few hundred MB), they are broadcast, so
-    the stored table is scanned and filtered in place and never shuffled. Larger batches leave the
-    join to the planner (a sort-merge anti join).
+    The batch is read twice, so pass one that has been written. The planner then knows its size and
+    broadcasts the keys of a batch below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     batch = batch.select(*current.columns)
-    batch_keys = batch.select(*keys)
-    if broadcast_keys is None:
-        broadcast_keys = int(current.sparkSession.conf.get("chorus.merge.broadcastKeys", str(BROADCAST_KEYS)))
-    if broadcast_keys > 0 and batch_keys.count() <= broadcast_keys:
-        batch_keys = F.broadcast(batch_keys)
-    untouched = current.join(batch_keys, on=keys, how="left_anti")
-    return untouched.unionByName(batch)
+    return current.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)

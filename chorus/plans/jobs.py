@@ -308,7 +308,8 @@ def ingest_channels(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = run_store(spark, root, "ingest_channels")
     store.write("ingest_errors", I.channel_page_errors(t.channel_pages))
-    return store.write("channels", I.ingest_channels(t.channels, t.channel_pages))
+    batch = store.write("channel_batch", I.channel_batch(t.channel_pages))
+    return store.write("channels", I.ingest_channels(t.channels, batch))
 
 
 def ingest_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +317,8 @@ def ingest_videos(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = run_store(spark, root, "ingest_videos")
     store.write("ingest_errors", I.playlist_page_errors(t.playlist_pages))
-    return store.write("videos", I.ingest_videos(t.videos, t.playlist_pages, t.channel_pages, N_VIDEOS))
+    batch = store.write("video_batch", I.video_batch(t.playlist_pages, t.channel_pages, N_VIDEOS))
+    return store.write("videos", I.ingest_videos(t.videos, batch))
 
 
 def _ingest_comments(spark: SparkSession, root: str, job: str, before=None) -> DataFrame:
@@ -325,7 +327,7 @@ def _ingest_comments(spark: SparkSession, root: str, job: str, before=None) -> D
     pages = t.comment_pages
     errors = I.comment_fetch_errors(pages if before is None else pages.where(before))
     store.write("comment_fetch_errors", errors, errors.schema)
-    # The batch is written once: the merge counts its keys and then reads it again.
+    # The batch is written once, as the merge reads it twice.
     batch_df = I.comment_batch(pages, MAX_COMMENTS, before)
     batch = store.write("comment_batch", batch_df, batch_df.schema)
     merged = store.write("comments", I.ingest_comments(t.comments, batch))
@@ -395,7 +397,7 @@ def score_comments(spark: SparkSession, root: str) -> DataFrame:
     """Label each comment of the landed batch (one per comment id) with the configured scorer."""
     t = Tables(spark, root)
     batch = I.comment_batch(t.comment_pages, MAX_COMMENTS)
-    return R.score_comments(batch, _scorer(t), known=R.known_scores(t.comments))
+    return R.score_comments(batch, _scorer(t))
 
 
 def rescore_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +417,7 @@ def channel_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
 def post_run_video_summary(spark: SparkSession, root: str) -> DataFrame:
     """The video summary after the landed runs were merged into the store and scored."""
     store = run_store(spark, root, "post_run_video_summary")
-    return pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS).video_summary
+    return pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS, export=False).video_summary
 
 
 def video_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
@@ -423,7 +425,7 @@ def video_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     before = _summary(t)
     store = run_store(spark, root, "video_sentiment_shift")
-    after = pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS).video_summary
+    after = pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS, export=False).video_summary
     b = before.select("video_id", F.col("total_comments").alias("before_total"), F.col("pos_pct").alias("before_pos_pct"))
     a = after.select("video_id", F.col("total_comments").alias("after_total"), F.col("pos_pct").alias("after_pos_pct"))
     j = b.join(a, "video_id", "full_outer")

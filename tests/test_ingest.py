@@ -75,7 +75,7 @@ def test_videos_need_an_owner_and_keep_first_n(spark):
         page("UUorphan", 0, playlist_body([("vz", "orphan", None)])),
     ])
     stored = spark.createDataFrame([("vold", "UCx", "t", None, 3, 4, "u")], VIDEOS)
-    out = {r.video_id: r for r in I.ingest_videos(stored, playlist_pages, channel_pages, n_videos=2).collect()}
+    out = {r.video_id: r for r in I.ingest_videos(stored, I.video_batch(playlist_pages, channel_pages, n_videos=2)).collect()}
     assert sorted(out) == ["va", "vb", "vold"]
     assert out["va"].channel_id == "UCaaaaaaaaaa" and out["vb"].published_at is None
     assert out["va"].video_url == "https://www.youtube.com/watch?v=va" and out["vold"].like_count == 3
@@ -87,7 +87,7 @@ def test_channels_upsert_and_errors(spark):
                           page("UC2xxxxxxxx", 0, channel_body(None, None, None)),
                           page("UC3xxxxxxxx", 0, error="HttpError 404")])
     stored = spark.createDataFrame([("UC9xxxxxxxx", "Kept", "u", None)], CHANNELS)
-    out = {r.channel_id: r for r in I.ingest_channels(stored, cp).collect()}
+    out = {r.channel_id: r for r in I.ingest_channels(stored, I.channel_batch(cp)).collect()}
     assert out["UC1xxxxxxxx"].channel_title == "  Padded, title " and sorted(out) == ["UC1xxxxxxxx", "UC9xxxxxxxx"]
     errs = sorted((r.subject, r.reason) for r in I.channel_page_errors(cp).collect())
     assert errs == [("UC2xxxxxxxx", "not_found"), ("UC3xxxxxxxx", "HttpError 404")]

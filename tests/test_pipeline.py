@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chorus import compare
@@ -51,6 +52,23 @@ def test_pipeline_merges_scores_summarises_and_logs(spark):
         assert comments.groupBy("comment_id").count().where("count > 1").count() == 0
 
 
+def test_a_failed_stage_is_logged_for_the_chosen_run_only(spark):
+    class Broken:
+        def score(self, df, col):
+            raise RuntimeError("no model")
+
+    root = table_root("sf0.001")
+    t = Tables(spark, root)
+    run = t.channel_requests.agg(F.max("run_id")).first()[0]
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), seed=root)
+    with pytest.raises(RuntimeError, match="no model"):
+        pipeline.run_pipeline(spark, root, store, Broken(), run_ids=[run])
+    new = store.read("run_stages").exceptAll(t.run_stages).collect()
+    assert {(r.run_id, r.stage, r.ok) for r in new} == {
+        (run, "resolve_input", True), (run, "fetch_videos", True), (run, "fetch_comments", True), (run, "score", False)}
+    assert store.read("run_stages").count() == t.run_stages.count() + 4
+
+
 def _log(spark, rows):
     t0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
     return spark.createDataFrame([(r, s, ok, t0 + dt.timedelta(minutes=m)) for r, s, ok, m in rows], RUN_STAGES)

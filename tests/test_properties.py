@@ -61,6 +61,11 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_upsert_gives_the_same_rows_with_and_without_broadcast(spark):
     current = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v int")
     batch = spark.createDataFrame([(f"k{i}", -i) for i in range(40, 60)], "k string, v int")
-    a = sorted(map(tuple, upsert(current, batch, "k", broadcast_keys=0).collect()))
-    b = sorted(map(tuple, upsert(current, batch, "k", broadcast_keys=100).collect()))
-    assert a == b and len(a) == 60
+    found = []
+    for threshold in ("-1", "10m"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            found.append(sorted(map(tuple, upsert(current, batch, "k").collect())))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[0] == found[1] and len(found[0]) == 60

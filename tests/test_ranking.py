@@ -19,6 +19,16 @@ def test_rank_desc_matches_definition(spark):
         assert got[i] == 1 + larger
 
 
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(20000).select((F.xxhash64("id") / 2.0**63).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = [r["rank"] for r in rank_desc(df, "v").orderBy(F.col("v").desc()).collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert ranks == list(range(1, 20001))
+
+
 def test_rank_within_and_top_k(spark):
     rows = [("a", 3), ("a", 3), ("a", 1), ("b", 5), ("b", 2), ("b", 2), ("b", 9)]
     df = spark.createDataFrame(rows, "g string, v int")
