@@ -101,8 +101,8 @@ def clean_comment_text(comments: DataFrame) -> DataFrame:
     )
 
 
-def scoring_backlog(comments: DataFrame) -> DataFrame:
-    """Stored comments with non-empty text whose label, score or flag needs (re)scoring."""
+def backlog_reason() -> Column:
+    """Why a stored comment needs (re)scoring; NULL when it doesn't or has no text."""
     label = F.col("sentiment_label")
     reason = (
         F.when(label.isNull(), "no_label")
@@ -110,8 +110,12 @@ def scoring_backlog(comments: DataFrame) -> DataFrame:
         .when(score_or_null().isNull(), "no_score")
         .when(F.coalesce(F.col("is_valid") != 1, F.lit(True)), "flag")
     )
-    return comments.where(clean_text("comment_text") != "").select(
-        "comment_id", "video_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return F.when(clean_text("comment_text") != "", reason)
+
+
+def scoring_backlog(comments: DataFrame) -> DataFrame:
+    """Stored comments with non-empty text whose label, score or flag needs (re)scoring."""
+    return comments.select("comment_id", "video_id", backlog_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def late_comments(comments: DataFrame, videos: DataFrame) -> DataFrame:

@@ -406,6 +406,17 @@ def rescore_drift(spark: SparkSession, root: str) -> DataFrame:
     return R.rescore_drift(t.comments, _scorer(t))
 
 
+def clear_scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Score the stored comments that still need it, write them back and renew the video summary."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "clear_scoring_backlog")
+    rest, scored = R.score_backlog(t.comments, _scorer(t))
+    scored = store.write("scored_backlog", scored)
+    comments = store.write("comments", rest.unionByName(scored.select(rest.columns)))
+    store.write("sentiment_summary", S.video_summary(comments, t.videos))
+    return scored.select("comment_id", "video_id", "reason", "old_label", "sentiment_label", "sentiment_score")
+
+
 # -- end-to-end runs and exports -----------------------------------------------------------
 
 def channel_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
