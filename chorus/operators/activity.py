@@ -72,12 +72,16 @@ def negative_burst_days(comments: DataFrame, min_negative: int = 10, factor: flo
 
 def video_comment_velocity(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Per stored video with a publish time: valid comments within a day and a week of
-    publication, early (pre-publication) comments and the first comment at or after it."""
+    publication, early (pre-publication) comments and the first comment at or after it.
+
+    The join key has a salt, so that the comments of one very busy video meet it in many tasks."""
+    salts = 32
     v = videos.where(F.col("published_at").isNotNull()).select("video_id", F.col("published_at").alias("_vt"))
     c = valid_comments(comments).where(F.col("published_at").isNotNull() & F.col("video_id").isNotNull()).select(
-        "video_id", F.col("published_at").alias("_ct"))
+        "video_id", F.col("published_at").alias("_ct"), F.pmod(F.xxhash64("published_at"), F.lit(salts)).alias("_salt"))
+    salted = v.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
     lag = F.unix_micros("_ct") - F.unix_micros("_vt")
-    j = c.join(v, "video_id").select("video_id", "_ct", lag.alias("_lag"))
+    j = c.join(salted, ["video_id", "_salt"]).select("video_id", "_ct", lag.alias("_lag"))
     per_video = j.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("valid_comments"),
         F.count_if((F.col("_lag") >= 0) & (F.col("_lag") < DAY_MICROS)).alias("first_day"),

@@ -5,15 +5,13 @@ Author names compare exactly (case, white space and Unicode as stored).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.calendar import utc_month
 from chorus.functions.text import clean_text
 from chorus.operators.summaries import is_neg, is_pos, score_or_null, share, valid_comments
-from chorus.session import checkpoint, ship_package
+from chorus.session import checkpoint
 
 
 def _authored(comments: DataFrame) -> DataFrame:
@@ -120,65 +118,24 @@ def new_commenters_monthly(comments: DataFrame, videos: DataFrame) -> DataFrame:
 
 # -- audience overlap ----------------------------------------------------------------------
 
-_PAIR_SCHEMA = "channel_a string, channel_b string, shared bigint"
-
-
-def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Channel-pair intersection counts for one block of authors.
-
-    The block is a dense author x channel 0/1 matrix ``M``; ``M.T @ M`` holds every pair's shared
-    authors, so the work is a matrix product rather than a list of pairs per author.
-    """
-    if pdf.empty:
-        return pd.DataFrame({"channel_a": [], "channel_b": [], "shared": []})
-    channels = np.array(sorted(pdf["channel_id"].unique()), dtype=object)
-    c_idx = np.searchsorted(channels, pdf["channel_id"].to_numpy(dtype=object))
-    a_idx, _ = pd.factorize(pdf["author_name"])
-    n_authors = a_idx.max() + 1
-    # float32 products are exact while every count stays below 2**24 (a count is at most the
-    # block's author count); larger blocks use float64.
-    dtype = np.float32 if n_authors < (1 << 24) else np.float64
-    m = np.zeros((n_authors, len(channels)), dtype=dtype)
-    m[a_idx, c_idx] = 1.0
-    gram = m.T @ m
-    ia, ib = np.triu_indices(len(channels), 1)
-    counts = gram[ia, ib].astype(np.int64)
-    keep = counts > 0
-    return pd.DataFrame({"channel_a": channels[ia[keep]], "channel_b": channels[ib[keep]],
-                         "shared": counts[keep]})
-
-
-def shared_audience_channels(comments: DataFrame, videos: DataFrame, min_shared: int = 2,
-                             cells_per_block: int = 10_000_000) -> DataFrame:
+def shared_audience_channels(comments: DataFrame, videos: DataFrame, min_shared: int = 2) -> DataFrame:
     """Channel pairs sharing at least ``min_shared`` authors, with the Jaccard overlap.
 
-    Distinct (author, channel) memberships of authors under two or more channels are split into
-    blocks of authors; each block's author x channel matrix yields its pair counts and the blocks'
-    counts are summed, so no author's channels are expanded into pairs. An author's block is keyed
-    by its smallest channel id (authors of one audience share channels, which keeps each block's
-    matrix narrow) and a hash sub-block, with as many sub-blocks per key as keep the matrix within
-    ``cells_per_block`` cells, so a hot channel spreads over many blocks. The largest channel's
-    audience is never dropped or sampled.
+    Distinct (author, channel) memberships of authors under two or more channels are joined to
+    themselves by author; the pairs are counted on the map side before they are shuffled. As the result
+    is grouped by pair, adaptive execution may split an author with very many channels. The largest
+    channel's audience is never dropped or sampled.
     """
     c = _authored(comments).select("author_name", "video_id")
     v = videos.select("video_id", "channel_id").where(F.col("channel_id").isNotNull())
-    spark = comments.sparkSession
-    ship_package(spark)
     # Distinct memberships feed several computations; a reliable checkpoint computes them once.
-    members = checkpoint(spark, c.join(v, "video_id").select("author_name", "channel_id").distinct())
+    members = checkpoint(comments.sparkSession, c.join(v, "video_id").select("author_name", "channel_id").distinct())
     sizes = members.groupBy("channel_id").agg(F.count(F.lit(1)).alias("authors"))
-    # Only authors under two or more channels can be shared; the others never enter a block.
-    per_author = members.groupBy("author_name").agg(F.min("channel_id").alias("_home"),
-                                                    F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
-    multi = members.join(per_author.select("author_name", "_home"), "author_name")
-    groups = multi.groupBy("_home").agg(F.countDistinct("author_name").alias("_na"),
-                                        F.countDistinct("channel_id").alias("_nc"))
-    groups = groups.select("_home", F.greatest(F.lit(1), F.ceil(F.col("_na") * F.col("_nc") / F.lit(cells_per_block)))
-                           .cast("bigint").alias("_subs"))
-    blocked = multi.join(groups, "_home").withColumn(
-        "_sub", F.pmod(F.xxhash64("author_name"), F.col("_subs"))).drop("_subs")
-    partial = blocked.groupBy("_home", "_sub").applyInPandas(_block_overlaps, _PAIR_SCHEMA)
-    pairs = partial.groupBy("channel_a", "channel_b").agg(F.sum("shared").alias("shared_authors"))
+    several = members.groupBy("author_name").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    shared = members.join(several, "author_name", "left_semi")
+    pairs = shared.withColumnRenamed("channel_id", "channel_a").join(
+        shared.withColumnRenamed("channel_id", "channel_b"), "author_name").where("channel_a < channel_b")
+    pairs = pairs.groupBy("channel_a", "channel_b").agg(F.count(F.lit(1)).alias("shared_authors"))
     pairs = pairs.where(F.col("shared_authors") >= min_shared)
     sa = sizes.select(F.col("channel_id").alias("channel_a"), F.col("authors").alias("_na"))
     sb = sizes.select(F.col("channel_id").alias("channel_b"), F.col("authors").alias("_nb"))

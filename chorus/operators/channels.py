@@ -158,10 +158,11 @@ def approx_distinct_authors(comments: DataFrame, videos: DataFrame, lg_k: int =
 def sampled_sentiment_share(comments: DataFrame, videos: DataFrame, fraction: float = 0.05,
                             seed: int = 20240101) -> DataFrame:
     """Per channel, the positive share of a Bernoulli sample of valid comments, with the exact
-    population size. Sampling and counting happen in the same single pass."""
+    population size. A hash of the comment id picks the sample, so it does not depend on how the rows
+    are split. Sampling and counting happen in the same single pass."""
     j = _valid_with_channel(comments, videos, ["comment_id", "sentiment_label"]).where(
         F.col("channel_id").isNotNull())
-    picked = F.rand(seed) < F.lit(fraction)
+    picked = F.pmod(F.xxhash64("comment_id", F.lit(seed)), F.lit(1 << 30)) < F.lit(fraction * (1 << 30))
     flagged = j.select("channel_id", "sentiment_label", picked.alias("_s"))
     agg = flagged.groupBy("channel_id").agg(
         F.count_if("_s").alias("sampled"),

@@ -9,95 +9,62 @@ the same run and request carries that token (or it leads back to a page already
 When distinct landed rows claim the same place (two first pages of one fetch, or two pages with
 the same token), the walk follows the one fetched first.
 
-The walk is an iterative join: every round joins the walks still running (one row each) with the
-page headers on ``(run_id, request_id, page_token)``. Rounds are bounded by the longest chain; the
-headers are materialised once, and each round's frontier is checkpointed so lineage stays short.
+The page headers of a fetch, a few numbers and tokens each, are gathered in one array, and one
+expression walks over it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.session import checkpoint
 from chorus.sources import pages as P
 
-_WALK = ["run_id", "request_id", "pages_followed", "items_followed", "visited", "next_token"]
-
-
-def _headers(parsed: DataFrame) -> DataFrame:
-    """One header per (run, request, token): the first matching distinct page row."""
-    heads = parsed.select("run_id", "request_id", "page_no", "page_token", "fetched_at",
-                          F.col("error").isNotNull().alias("failed"), "next_token", "n_items")
-    pick = Window.partitionBy("run_id", "request_id", "page_token").orderBy("page_no", "fetched_at", "next_token")
-    return heads.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).drop("_r")
-
-
-def _visit(walks: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
-    """Apply one visited page (header columns joined onto each walk); split into ended and running."""
-    pages_followed = F.col("pages_followed") + 1
-    added = F.col("items_followed") + F.when(F.col("failed"), 0).otherwise(F.col("n_items"))
-    reason = (
-        F.when(F.col("failed"), "error")
-        .when(added >= cap, "cap")
-        .when(F.col("next_token_new").isNull(), "end")
-    )
-    stepped = walks.select(
-        "run_id", "request_id", pages_followed.alias("pages_followed"),
-        F.when(F.col("failed"), F.col("items_followed")).otherwise(F.least(added, F.lit(cap))).alias("items_followed"),
-        F.array_append("visited", F.col("page_no")).alias("visited"),
-        F.col("next_token_new").alias("next_token"), reason.alias("end_reason"),
-    )
-    ended = stepped.where(F.col("end_reason").isNotNull()).select(
-        "run_id", "request_id", "pages_followed", "items_followed", "end_reason")
-    running = stepped.where(F.col("end_reason").isNull()).select(*_WALK)
-    return ended, running
+
+def _walk(headers: Column, cap: int) -> Column:
+    """Where the walk over the ``headers`` of one fetch ends: ``followed, items, token, visited, reason``."""
+    start = F.struct(F.lit(0).alias("followed"), F.lit(0).cast("bigint").alias("items"),
+                     F.lit(None).cast("string").alias("token"), F.array().cast("array<int>").alias("visited"),
+                     F.lit(None).cast("string").alias("reason"))
+
+    def visit(state: Column, page: Column) -> Column:
+        lost = page["page_no"].isNull() | F.array_contains(state["visited"], page["page_no"])
+        items = state["items"] + F.when(lost | page["failed"], 0).otherwise(page["n_items"])
+        reason = (F.when(lost, "missing").when(page["failed"], "error").when(items >= cap, "cap")
+                  .when(page["next_token"].isNull(), "end"))
+        return F.struct((state["followed"] + F.when(lost, 0).otherwise(1)).alias("followed"),
+                        F.least(items, F.lit(cap)).cast("bigint").alias("items"), page["next_token"].alias("token"),
+                        F.array_append(state["visited"], page["page_no"]).alias("visited"), reason.alias("reason"))
+
+    def step(state: Column, _: Column) -> Column:
+        fitting = F.filter(headers, lambda p: p["page_token"].eqNullSafe(state["token"])
+                           & ((state["followed"] > 0) | (p["page_no"] == 0)))
+        next_state = F.transform(F.array(F.get(fitting, 0)), lambda page: visit(state, page))[0]
+        return F.when(state["reason"].isNotNull(), state).otherwise(next_state)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(headers)), start, step)
 
 
 def replay_paging(parsed_pages: DataFrame, cap: int) -> DataFrame:
     """``run_id, request_id, pages_followed, items_followed, end_reason`` per replayed fetch.
 
-    ``parsed_pages`` are distinct page rows with ``next_token`` and ``n_items`` parsed."""
-    spark = parsed_pages.sparkSession
-    headers = checkpoint(spark, _headers(parsed_pages))
-    first = headers.where((F.col("page_no") == 0) & F.col("page_token").isNull())
-    first = first.withColumn("_r", F.row_number().over(
-        Window.partitionBy("run_id", "request_id").orderBy("fetched_at", "next_token"))).where(F.col("_r") == 1)
-    start = first.select(
-        "run_id", "request_id", F.lit(0).alias("pages_followed"), F.lit(0).cast("bigint").alias("items_followed"),
-        F.array().cast("array<int>").alias("visited"), "page_no", "failed",
-        F.col("next_token").alias("next_token_new"), "n_items")
-    ended_parts = []
-    ended, running = _visit(start, cap)
-    ended_parts.append(ended)
-    running = checkpoint(spark, running)
-    while not running.isEmpty():
-        h = headers.select("run_id", "request_id", F.col("page_token").alias("next_token"), "page_no", "failed",
-                           F.col("next_token").alias("next_token_new"), "n_items")
-        joined = running.join(h, ["run_id", "request_id", "next_token"], "left")
-        lost = joined.where(F.col("page_no").isNull() | F.array_contains("visited", F.col("page_no")))
-        ended_parts.append(lost.select("run_id", "request_id", "pages_followed", "items_followed",
-                                       F.lit("missing").alias("end_reason")))
-        found = joined.where(F.col("page_no").isNotNull() & ~F.array_contains("visited", F.col("page_no")))
-        ended, running = _visit(found.drop("next_token"), cap)
-        ended_parts.append(ended)
-        running = checkpoint(spark, running)
-    out = ended_parts[0]
-    for part in ended_parts[1:]:
-        out = out.unionByName(part)
-    return out.select("run_id", "request_id", F.col("pages_followed").cast("int"),
-                      F.col("items_followed").cast("bigint"), "end_reason")
+    ``parsed_pages`` are page rows with ``next_token`` and ``n_items`` parsed."""
+    header = F.struct("fetched_at", "page_no", "next_token", "page_token", F.col("n_items").cast("bigint").alias("n_items"),
+                      F.col("error").isNotNull().alias("failed"))
+    fetches = parsed_pages.groupBy("run_id", "request_id").agg(F.sort_array(F.collect_set(header)).alias("headers"))
+    fetches = fetches.where(F.exists("headers", lambda p: (p["page_no"] == 0) & p["page_token"].isNull()))
+    return fetches.withColumn("walk", _walk(F.col("headers"), cap)).select(
+        "run_id", "request_id", F.col("walk.followed").alias("pages_followed"), F.col("walk.items").alias("items_followed"),
+        F.col("walk.reason").alias("end_reason"))
 
 
 def replay_comment_paging(comment_pages: DataFrame, max_comments: int = 500) -> DataFrame:
-    parsed = P.parse_comment_pages(P.distinct_pages(comment_pages))
-    out = replay_paging(parsed, max_comments)
+    out = replay_paging(P.parse_comment_pages(comment_pages), max_comments)
     return out.select("run_id", F.col("request_id").alias("video_id"), "pages_followed", "items_followed",
                       "end_reason")
 
 
 def replay_playlist_paging(playlist_pages: DataFrame, n_videos: int = 10) -> DataFrame:
-    parsed = P.parse_playlist_pages(P.distinct_pages(playlist_pages))
-    out = replay_paging(parsed, n_videos)
+    out = replay_paging(P.parse_playlist_pages(playlist_pages), n_videos)
     return out.select("run_id", F.col("request_id").alias("playlist_id"), "pages_followed",
                       F.col("items_followed").alias("videos_listed"), "end_reason")

@@ -221,11 +221,10 @@ def run_status(run_stages: DataFrame) -> DataFrame:
 
 # -- landed pages --------------------------------------------------------------------------
 
-def _all_pages(tables: dict[str, DataFrame], distinct: bool = True) -> DataFrame:
+def _all_pages(tables: dict[str, DataFrame], **parsed: Column) -> DataFrame:
     out = None
     for name, source in PAGE_SOURCES.items():
-        df = P.distinct_pages(tables[name]) if distinct else tables[name].select(*P.PAGE_COLUMNS)
-        df = df.withColumn("source", F.lit(source))
+        df = P.distinct_pages(tables[name], **parsed).withColumn("source", F.lit(source))
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -244,8 +243,8 @@ def repeated_page_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Landing duplicates per page table."""
     parts = []
     for name, source in PAGE_SOURCES.items():
-        df = tables[name].select(*P.PAGE_COLUMNS)
-        per_row = df.groupBy(*P.PAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).agg(
+        df = P.hashed_pages(tables[name])
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         per_key = df.groupBy("run_id", "request_id", "page_no").agg(F.count(F.lit(1)).alias("_n")).agg(
             F.count_if(F.col("_n") > 1))
@@ -261,13 +260,12 @@ def repeated_page_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def run_ingest_stats(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per run: inputs, pages per source, failed pages, comment items and videos requested."""
-    pages = _all_pages(tables)
-    n_items = P.item_count(F.from_json("body", P.COMMENT_BODY)["items"])
+    pages = _all_pages(tables, n_items=P.item_count(F.from_json("body", P.COMMENT_BODY)["items"]))
     is_comment = F.col("source") == "comment"
     per_run = pages.groupBy("run_id").agg(
         *[F.count_if(F.col("source") == s).alias(f"{s}_pages") for s in PAGE_SOURCES.values()],
         F.count_if(F.col("error").isNotNull()).alias("failed_pages"),
-        F.sum(F.when(is_comment & F.col("error").isNull(), n_items).otherwise(0)).alias("comment_items"),
+        F.sum(F.when(is_comment & F.col("error").isNull(), F.col("n_items")).otherwise(0)).alias("comment_items"),
         F.countDistinct(F.when(is_comment, F.col("request_id"))).alias("videos_requested"),
     )
     inputs = requests.groupBy("run_id").agg(F.count(F.lit(1)).alias("inputs"))

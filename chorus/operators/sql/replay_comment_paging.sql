@@ -7,10 +7,10 @@ h AS (
   FROM p
 ), pick AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, request_id, page_token
-                                              ORDER BY page_no, fetched_at, next_token) AS rn FROM h) WHERE rn = 1
+                                              ORDER BY fetched_at, page_no, next_token NULLS FIRST) AS rn FROM h) WHERE rn = 1
 ), start AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, request_id ORDER BY fetched_at, next_token) AS r2
-                 FROM pick WHERE page_no = 0 AND page_token IS NULL) WHERE r2 = 1
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, request_id ORDER BY fetched_at, next_token NULLS FIRST) AS r2
+                 FROM h WHERE page_no = 0 AND page_token IS NULL) WHERE r2 = 1
 ), walk AS (
   SELECT run_id, request_id, 1 AS pages, CASE WHEN failed THEN 0 ELSE least(n_items, 500) END AS items,
          [page_no] AS visited, next_token,

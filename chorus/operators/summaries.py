@@ -28,11 +28,6 @@ def is_neg(label: Column | str = "sentiment_label") -> Column:
     return F.coalesce(c == NEGATIVE, F.lit(False))
 
 
-def bucket_sentiment(label: Column | str = "sentiment_label") -> Column:
-    """``pos``, ``neg`` or ``neu`` for a label column."""
-    return F.when(is_pos(label), "pos").when(is_neg(label), "neg").otherwise("neu")
-
-
 def score_or_null(score: Column | str = "sentiment_score") -> Column:
     """The score with NaN turned into NULL, so averages skip both."""
     c = F.col(score) if isinstance(score, str) else score

@@ -2,8 +2,8 @@
 
 ``root`` is a folder holding the landed page tables and the prior store as Parquet tables
 (``<root>/<name>.parquet``). Jobs that write (store versions, summaries, exports, error tables)
-write under a fresh run folder in the session's shared work folder and return what they wrote,
-read back, so the returned DataFrame does not recompute the job.
+write under a run folder in the session's shared work folder (see ``chorus.session``) and return what they
+wrote, read back, so the returned DataFrame does not recompute the job.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from chorus.operators import paging as G
 from chorus.operators import quality as Q
 from chorus.operators import scoring as R
 from chorus.operators import summaries as S
+from chorus.operators import terms as W
 from chorus.plans import pipeline
 from chorus.schemas import PAGE_SOURCES
-from chorus.session import new_run_dir
+from chorus.session import job_dir
 from chorus.sources import pages as P
-from chorus.sources.export import export_tables
+from chorus.sources.export import compare_exports, export_tables
 from chorus.sources.store import Store
 from chorus.sources.tables import Tables
 from chorus.streaming import ingest as ST
@@ -38,8 +39,8 @@ AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
 
 
 def run_store(spark: SparkSession, root: str, job: str) -> Store:
-    """A store seeded with the tables of ``root`` that writes under a fresh run folder."""
-    return Store(spark, new_run_dir(spark, job), seed=root)
+    """A store seeded with the tables of ``root`` that writes under the job's run folder."""
+    return Store(spark, job_dir(spark, job), seed=root)
 
 
 def _pages(t: Tables) -> dict[str, DataFrame]:
@@ -176,6 +177,12 @@ def author_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
     return U.author_sentiment_profile(Tables(spark, root).comments)
 
 
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the words that set its negative comments apart from its positive ones."""
+    t = Tables(spark, root)
+    return W.complaint_terms(t.comments, t.videos)
+
+
 def spam_repeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, lower-cased texts posted by three or more distinct authors."""
     return U.spam_repeated_texts(Tables(spark, root).comments)
@@ -287,6 +294,12 @@ def resolve_channel_inputs(spark: SparkSession, root: str) -> DataFrame:
     return I.resolve_channel_inputs(t.channel_requests, t.search_pages)
 
 
+def strict_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Which runs strict mode accepts, and the input that ends each of the others."""
+    t = Tables(spark, root)
+    return I.run_acceptance(t.channel_requests, t.search_pages, t.channel_pages)
+
+
 def comment_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
     """One row per failed comment fetch (run, video) with reason, page and items discarded."""
     return I.comment_fetch_errors(Tables(spark, root).comment_pages)
@@ -359,6 +372,17 @@ def comment_like_growth(spark: SparkSession, root: str) -> DataFrame:
     return H.comment_like_growth(Tables(spark, root).comment_pages)
 
 
+def channel_sentiment_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and run, the labels of the comments that the run fetched, and how they shifted."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "channel_sentiment_by_run")
+    batch = I.comment_batch(t.comment_pages, MAX_COMMENTS, key=("run_id", "comment_id"))
+    scored = R.score_comments(batch.where(F.col("is_valid") == 1), _scorer(t), carry=["run_id", "video_id"])
+    listed = store.write("video_batch", I.video_batch(t.playlist_pages, t.channel_pages, N_VIDEOS))
+    videos = store.write("videos", I.ingest_videos(t.videos, listed))
+    return H.channel_sentiment_by_run(scored, videos, t.comment_pages)
+
+
 def new_comments_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run: kept items, comments, comments new to the store and earlier runs, refetches."""
     t = Tables(spark, root)
@@ -446,42 +470,62 @@ def video_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("after_pos_pct") - F.col("before_pos_pct")).alias("shift"))
 
 
+def single_run_update(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    """Carry out one run alone, by default the one requested last, and say what it brought per input."""
+    t = Tables(spark, root)
+    if run_id is None:
+        latest = t.channel_requests.orderBy(F.desc("requested_at"), F.desc("run_id")).first()
+        run_id = latest["run_id"] if latest else -1
+    store = run_store(spark, root, "single_run_update")
+    result = pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS, [run_id], selected_only=True)
+    return pipeline.input_updates(store.read("resolved_inputs"), t.channel_pages.where(F.col("run_id") == run_id), store, result)
+
+
 def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export channels, videos, comments and the video summary as CSV; rows written per table."""
-    t = Tables(spark, root)
-    out = f"{new_run_dir(spark, 'export_tables_csv')}/exports"
-    return export_tables(spark, {
-        "channels": t.channels, "videos": t.videos, "comments": t.comments,
-        "sentiment_summary": S.ordered_summary(_summary(t)),
-    }, out)
+    store = run_store(spark, root, "export_tables_csv")
+    return export_tables(spark, _exported(Tables(spark, root), store), f"{store.root}/exports")
+
+
+def _exported(t: Tables, store: Store) -> dict[str, DataFrame]:
+    return {"channels": t.channels, "videos": t.videos, "comments": t.comments,
+            "sentiment_summary": S.ordered_summary(store.write("sentiment_summary", _summary(t)))}
+
+
+def export_tables_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the tables as CSV, read the files back and count what differs from the store."""
+    store = run_store(spark, root, "export_tables_csv_round_trip")
+    tables, out = _exported(Tables(spark, root), store), f"{store.root}/exports"
+    export_tables(spark, tables, out)
+    return compare_exports(spark, tables, out)
 
 
 # -- streaming -----------------------------------------------------------------------------
 
 def stream_comment_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed comment pages into the comments store (checkpointed, restartable)."""
-    return ST.stream_comment_ingest(spark, root, new_run_dir(spark, "stream_comment_ingest"), None, MAX_COMMENTS)
+    return ST.stream_comment_ingest(spark, root, job_dir(spark, "stream_comment_ingest"), None, MAX_COMMENTS)
 
 
 def stream_video_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed comment pages in and keep the video summary current."""
-    return ST.stream_video_summary(spark, root, new_run_dir(spark, "stream_video_summary"), None,
+    return ST.stream_video_summary(spark, root, job_dir(spark, "stream_video_summary"), None,
                                    MAX_COMMENTS, N_VIDEOS)
 
 
 def stream_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
     """Streaming monitor: pages, failures and error rate per source and ten-minute window."""
-    return SM.stream_fetch_errors(spark, root, new_run_dir(spark, "stream_fetch_errors"))
+    return SM.stream_fetch_errors(spark, root, job_dir(spark, "stream_fetch_errors"))
 
 
 def stream_video_comment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming monitor: comment items and pages per video and hour of fetching."""
-    return SM.stream_video_comment_counts(spark, root, new_run_dir(spark, "stream_video_comment_counts"))
+    return SM.stream_video_comment_counts(spark, root, job_dir(spark, "stream_video_comment_counts"))
 
 
 def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Streaming monitor: stages done, status and restarts of every run from its stage log."""
-    return SM.stream_run_monitor(spark, root, new_run_dir(spark, "stream_run_monitor"))
+    return SM.stream_run_monitor(spark, root, job_dir(spark, "stream_run_monitor"))
 
 
 def video_engagement(spark: SparkSession, root: str) -> DataFrame:

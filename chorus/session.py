@@ -4,7 +4,8 @@ Jobs never write to a machine-local temporary folder. Outputs go under a shared
 the session: ``chorus.work.dir`` if set, else ``spark.checkpoint.dir``, else the checkpoint
 folder set on the SparkContext, else ``chorus-work`` under the session's warehouse folder
 (``spark.sql.warehouse.dir``, the session's own table storage). Each job run takes a fresh
-sub-folder, so reruns never overwrite each other and a restarted job can find its earlier output.
+sub-folder, so reruns never overwrite each other. A session that names its run (``chorus.run.id``)
+fixes the folder instead: a job that stopped goes on where it was, and a new result replaces the old.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/chorus/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The output folder of ``job``: the one of the run that ``chorus.run.id`` names, else a fresh one."""
+    run = spark.conf.get("chorus.run.id", None)
+    return f"{work_dir(spark)}/chorus/{job}/run-{run}" if run else new_run_dir(spark, job)
+
+
 def checkpoint(spark: SparkSession, df):
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -18,17 +18,27 @@ from chorus.schemas import CHANNEL_BODY, COMMENT_BODY, PAGES, PLAYLIST_BODY, SEA
 PAGE_COLUMNS = [f.name for f in PAGES.fields]
 
 
-def distinct_pages(pages: DataFrame, by_request: bool = False) -> DataFrame:
-    """Drop exact repeats of page rows.
+def hashed_pages(pages: DataFrame, **parsed: Column) -> DataFrame:
+    """Page rows with ``page_hash`` (of body, error and token) and the columns ``parsed`` in place of the body.
+
+    Bodies are parsed and hashed where they are read, so no later shuffle carries them.
+    """
+    return pages.select(*[c for c in PAGE_COLUMNS if c != "body"],
+                        F.xxhash64("body", "error", "page_token").alias("page_hash"),
+                        *[column.alias(name) for name, column in parsed.items()])
+
+
+def distinct_pages(pages: DataFrame, by_request: bool = False, **parsed: Column) -> DataFrame:
+    """The ``hashed_pages`` of a page table, exact repeats dropped.
 
     With ``by_request`` the rows are first hash-partitioned by ``(run_id, request_id)``: the
     de-duplication reuses that partitioning, and so do later windows or aggregates over one
-    request's pages, so the page bodies are shuffled once.
+    request's pages.
     """
-    pages = pages.select(*PAGE_COLUMNS)
+    rows = hashed_pages(pages, **parsed)
     if by_request:
-        pages = pages.repartition("run_id", "request_id")
-    return pages.dropDuplicates()
+        rows = rows.repartition("run_id", "request_id")
+    return rows.dropDuplicates()
 
 
 def item_count(items: Column) -> Column:
@@ -36,23 +46,17 @@ def item_count(items: Column) -> Column:
     return F.coalesce(F.when(items.isNotNull(), F.size(items)), F.lit(0))
 
 
-def parse_comment_pages(pages: DataFrame) -> DataFrame:
-    """Page rows with their comment items parsed (``items``), item count and id check."""
-    doc = F.from_json(F.col("body"), COMMENT_BODY)
-    return (
-        pages.withColumn("_doc", doc)
-        .withColumn("items", F.col("_doc.items"))
-        .withColumn("next_token", F.col("_doc.nextPageToken"))
-        .drop("_doc")
-        .withColumn("n_items", item_count(F.col("items")))
-        .withColumn(
-            "missing_id",
-            F.coalesce(
-                F.exists("items", lambda x: x["snippet"]["topLevelComment"]["id"].isNull()),
-                F.lit(False),
-            ),
-        )
-    )
+def _opened(rows: DataFrame) -> DataFrame:
+    """``doc`` of parsed pages as ``items``, their number and the token of the next page."""
+    return (rows.withColumn("items", F.col("doc.items")).withColumn("next_token", F.col("doc.nextPageToken"))
+            .drop("doc").withColumn("n_items", item_count(F.col("items"))))
+
+
+def parse_comment_pages(pages: DataFrame, by_request: bool = False) -> DataFrame:
+    """Distinct comment pages with their ``items``, item count, next token and id check."""
+    missing_id = F.exists("items", lambda x: x["snippet"]["topLevelComment"]["id"].isNull())
+    rows = _opened(distinct_pages(pages, by_request, doc=F.from_json("body", COMMENT_BODY)))
+    return rows.withColumn("missing_id", F.coalesce(missing_id, F.lit(False)))
 
 
 def comment_item_columns(item: Column) -> list[Column]:
@@ -70,10 +74,10 @@ def comment_item_columns(item: Column) -> list[Column]:
 
 def comment_items(comment_pages: DataFrame) -> DataFrame:
     """One typed row per comment item of every successful page, with its source position."""
-    pages = distinct_pages(comment_pages).where(F.col("error").isNull() & F.col("body").isNotNull())
+    pages = distinct_pages(comment_pages.where(F.col("error").isNull()), items=F.from_json("body", COMMENT_BODY)["items"])
     parsed = pages.select(
         "run_id", F.col("request_id").alias("video_id"), "page_no", "fetched_at",
-        F.from_json("body", COMMENT_BODY)["items"].alias("items"),
+        "items",
     )
     exploded = parsed.select(
         "run_id", "video_id", "page_no", "fetched_at",
@@ -88,10 +92,10 @@ def comment_items(comment_pages: DataFrame) -> DataFrame:
 
 def search_hits(search_pages: DataFrame) -> DataFrame:
     """Ranked candidate channels per searched handle and run: ``handle, run_id, rank, channel_id``."""
-    pages = distinct_pages(search_pages).where(F.col("error").isNull() & F.col("body").isNotNull())
+    pages = distinct_pages(search_pages.where(F.col("error").isNull()), items=F.from_json("body", SEARCH_BODY)["items"])
     parsed = pages.select(
         F.col("request_id").alias("handle"), "run_id", "fetched_at",
-        F.from_json("body", SEARCH_BODY)["items"].alias("items"),
+        "items",
     )
     return parsed.select(
         "handle", "run_id", "fetched_at", F.posexplode("items").alias("rank", "item")
@@ -105,8 +109,8 @@ def channel_items(channel_pages: DataFrame) -> DataFrame:
     ``has_items`` tells successful pages that named a channel apart from empty ones; failed pages
     keep their ``error``.
     """
-    pages = distinct_pages(channel_pages)
-    first = F.get(F.from_json("body", CHANNEL_BODY)["items"], 0)
+    pages = distinct_pages(channel_pages, first=F.get(F.from_json("body", CHANNEL_BODY)["items"], 0))
+    first = F.col("first")
     return pages.select(
         "run_id", F.col("request_id").alias("channel_id"), "page_no", "error", "fetched_at",
         (F.col("error").isNull() & first.isNotNull()).alias("has_items"),
@@ -115,16 +119,9 @@ def channel_items(channel_pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_playlist_pages(pages: DataFrame) -> DataFrame:
-    """Playlist page rows with parsed ``items``, ``next_token`` and item count."""
-    doc = F.from_json(F.col("body"), PLAYLIST_BODY)
-    return (
-        pages.withColumn("_doc", doc)
-        .withColumn("items", F.col("_doc.items"))
-        .withColumn("next_token", F.col("_doc.nextPageToken"))
-        .drop("_doc")
-        .withColumn("n_items", item_count(F.col("items")))
-    )
+def parse_playlist_pages(pages: DataFrame, by_request: bool = False) -> DataFrame:
+    """Distinct playlist pages with their ``items``, item count and next token."""
+    return _opened(distinct_pages(pages, by_request, doc=F.from_json("body", PLAYLIST_BODY)))
 
 
 def playlist_item_columns(item: Column) -> list[Column]:
@@ -139,10 +136,10 @@ def playlist_item_columns(item: Column) -> list[Column]:
 def playlist_items(playlist_pages: DataFrame) -> DataFrame:
     """One row per item of every successful playlist page: ``run_id, playlist_id, page_no,
     position, video_id, video_title, published_at, fetched_at``."""
-    pages = distinct_pages(playlist_pages).where(F.col("error").isNull() & F.col("body").isNotNull())
+    pages = distinct_pages(playlist_pages.where(F.col("error").isNull()), items=F.from_json("body", PLAYLIST_BODY)["items"])
     parsed = pages.select(
         "run_id", F.col("request_id").alias("playlist_id"), "page_no", "fetched_at",
-        F.from_json("body", PLAYLIST_BODY)["items"].alias("items"),
+        "items",
     )
     return parsed.select(
         "run_id", "playlist_id", "page_no", "fetched_at",

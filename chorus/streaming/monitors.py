@@ -43,18 +43,20 @@ def stream_fetch_errors(spark: SparkSession, root: str, out_dir: str, max_files:
 
 def stream_video_comment_counts(spark: SparkSession, root: str, out_dir: str,
                                 max_files: int | None = None) -> DataFrame:
-    """Comment items received per video and UTC hour of fetching, and the pages they came on."""
+    """Comment items received per video and UTC hour of fetching, and the pages they came on.
+
+    The stream counts items per page, so no state row grows with a video; pages are added up at the end."""
     pages = table_stream(spark, root, "comment_pages", PAGES, max_files).where(F.col("error").isNull())
     pages = row_key(pages).dropDuplicates(["_row_key"])
     n = item_count(F.from_json("body", COMMENT_BODY)["items"])
-    agg = pages.groupBy(F.col("request_id").alias("video_id"), window_start("fetched_at", 3600).alias("window_start")).agg(
-        F.sum(n).alias("items"),
-        F.collect_set(F.struct("run_id", "page_no")).alias("_pages"),
-    ).select("video_id", "window_start", "items", F.size("_pages").cast("bigint").alias("pages"))
-    log = ChangeLog(out_dir, ["video_id", "window_start"])
+    agg = pages.groupBy(F.col("request_id").alias("video_id"), window_start("fetched_at", 3600).alias("window_start"),
+                        "run_id", "page_no").agg(F.sum(n).alias("items"))
+    log = ChangeLog(out_dir, ["video_id", "window_start", "run_id", "page_no"])
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(log.write_batch), f"{out_dir}/checkpoint")
-    cur = log.snapshot(spark, StructType.fromDDL("video_id string, window_start timestamp, items bigint, pages bigint"))
-    return cur.where(F.col("items") > 0)
+    cur = log.snapshot(spark, StructType.fromDDL(
+        "video_id string, window_start timestamp, run_id bigint, page_no int, items bigint"))
+    per_hour = cur.groupBy("video_id", "window_start").agg(F.sum("items").alias("items"), F.count("*").alias("pages"))
+    return per_hour.where(F.col("items") > 0)
 
 
 def stream_run_monitor(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:

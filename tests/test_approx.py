@@ -59,4 +59,6 @@ def test_sampled_share_close_for_large_channels(spark):
         total, pos = exact[r.channel_id]
         assert r.population == total and r.sampled <= total
         if total >= 4000:
-            assert abs(r.pos_share_est - pos) <= 0.03
+            # Four standard errors of an independent sample, of the share and of its size.
+            assert abs(r.pos_share_est - pos) <= 2 / r.sampled**0.5
+            assert abs(r.sampled - 0.05 * total) <= total**0.5

@@ -14,7 +14,7 @@ def brute_force_walks(rows, cap):
         groups.setdefault((r[5], r[0]), []).append(r)
     out = {}
     for key, pages in groups.items():
-        starts = sorted([p for p in pages if p[1] == 0 and p[2] is None], key=lambda p: (p[6], str(_next(p))))
+        starts = sorted([p for p in pages if p[1] == 0 and p[2] is None], key=lambda p: (p[6], _next(p) or ""))
         if not starts:
             continue
         cur, visited, followed, items = starts[0], set(), 0, 0
@@ -32,7 +32,7 @@ def brute_force_walks(rows, cap):
             if nxt_token is None:
                 out[key] = (followed, items, "end")
                 break
-            cands = sorted([p for p in pages if p[2] == nxt_token], key=lambda p: (p[1], p[6], str(_next(p))))
+            cands = sorted([p for p in pages if p[2] == nxt_token], key=lambda p: (p[6], p[1], _next(p) or ""))
             if not cands or cands[0][1] in visited:
                 out[key] = (followed, items, "missing")
                 break

@@ -52,9 +52,8 @@ def test_shared_audience_matches_brute_force(spark):
             shared = len(sets[a] & sets[b])
             if shared >= 2:
                 want[(a, b)] = (shared, shared / len(sets[a] | sets[b]))
-    # Tiny blocks force many author blocks, so the block sums are exercised too.
     got = {(r.channel_a, r.channel_b): (r.shared_authors, r.jaccard)
-           for r in shared_audience_channels(t.comments, t.videos, cells_per_block=500).collect()}
+           for r in shared_audience_channels(t.comments, t.videos).collect()}
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12
