@@ -22,19 +22,22 @@ from chorus.sources import pages as P
 
 
 def _walk(headers: Column, cap: int) -> Column:
-    """Where the walk over the ``headers`` of one fetch ends: ``followed, items, token, visited, reason``."""
+    """Where the walk over the ``headers`` of one fetch ends: ``followed, items, token, answers, reason``."""
     start = F.struct(F.lit(0).alias("followed"), F.lit(0).cast("bigint").alias("items"),
-                     F.lit(None).cast("string").alias("token"), F.array().cast("array<int>").alias("visited"),
+                     F.lit(None).cast("string").alias("token"), F.array().cast("array<struct<page_no: int, fetched_at: timestamp, page_hash: bigint>>").alias("answers"),
                      F.lit(None).cast("string").alias("reason"))
 
     def visit(state: Column, page: Column) -> Column:
-        lost = page["page_no"].isNull() | F.array_contains(state["visited"], page["page_no"])
+        lost = page["page_no"].isNull() | F.array_contains(state["answers"]["page_no"], page["page_no"])
         items = state["items"] + F.when(lost | page["failed"], 0).otherwise(page["n_items"])
         reason = (F.when(lost, "missing").when(page["failed"], "error").when(items >= cap, "cap")
                   .when(page["next_token"].isNull(), "end"))
         return F.struct((state["followed"] + F.when(lost, 0).otherwise(1)).alias("followed"),
                         F.least(items, F.lit(cap)).cast("bigint").alias("items"), page["next_token"].alias("token"),
-                        F.array_append(state["visited"], page["page_no"]).alias("visited"), reason.alias("reason"))
+                        F.when(lost, state["answers"]).otherwise(F.array_append(state["answers"], F.struct(
+                            page["page_no"].alias("page_no"), page["fetched_at"].alias("fetched_at"),
+                            page["page_hash"].alias("page_hash")))).alias("answers"),
+                        reason.alias("reason"))
 
     def step(state: Column, _: Column) -> Column:
         fitting = F.filter(headers, lambda p: p["page_token"].eqNullSafe(state["token"])
@@ -46,16 +49,17 @@ def _walk(headers: Column, cap: int) -> Column:
 
 
 def replay_paging(parsed_pages: DataFrame, cap: int) -> DataFrame:
-    """``run_id, request_id, pages_followed, items_followed, end_reason`` per replayed fetch.
+    """``run_id, request_id, pages_followed, items_followed, end_reason, answers`` per replayed fetch.
 
-    ``parsed_pages`` are page rows with ``next_token`` and ``n_items`` parsed."""
+    ``parsed_pages`` are page rows with ``next_token`` and ``n_items`` parsed; ``answers`` names those visited."""
     header = F.struct("fetched_at", "page_no", "next_token", "page_token", F.col("n_items").cast("bigint").alias("n_items"),
+                      "page_hash",
                       F.col("error").isNotNull().alias("failed"))
     fetches = parsed_pages.groupBy("run_id", "request_id").agg(F.sort_array(F.collect_set(header)).alias("headers"))
     fetches = fetches.where(F.exists("headers", lambda p: (p["page_no"] == 0) & p["page_token"].isNull()))
     return fetches.withColumn("walk", _walk(F.col("headers"), cap)).select(
         "run_id", "request_id", F.col("walk.followed").alias("pages_followed"), F.col("walk.items").alias("items_followed"),
-        F.col("walk.reason").alias("end_reason"))
+        F.col("walk.reason").alias("end_reason"), "walk.answers")
 
 
 def replay_comment_paging(comment_pages: DataFrame, max_comments: int = 500) -> DataFrame:

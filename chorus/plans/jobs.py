@@ -24,6 +24,7 @@ from chorus.operators import scoring as R
 from chorus.operators import summaries as S
 from chorus.operators import terms as W
 from chorus.plans import pipeline
+from chorus.plans.fetching import fetch_from_inputs
 from chorus.schemas import PAGE_SOURCES
 from chorus.session import job_dir
 from chorus.sources import pages as P
@@ -411,6 +412,14 @@ def replay_playlist_paging(spark: SparkSession, root: str) -> DataFrame:
     return G.replay_playlist_paging(Tables(spark, root).playlist_pages, N_VIDEOS)
 
 
+def fetch_channel_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch what each run needs from its channel inputs alone; one row per request made."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "fetch_channel_pages")
+    return fetch_from_inputs(store, t.channel_requests, t.search_pages, t.channel_pages, t.playlist_pages,
+                             t.comment_pages, N_VIDEOS, MAX_COMMENTS)
+
+
 # -- scoring -------------------------------------------------------------------------------
 
 def _scorer(t: Tables):

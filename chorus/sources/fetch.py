@@ -36,9 +36,8 @@ def _page_size(kind: str, cap: int) -> int:
 def _fetch_partition(kind: str, transport, cap: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for reqs in batches:
-            out = []
             for run_id, request_id in zip(reqs["run_id"], reqs["request_id"]):
-                token, page_no, items = None, 0, 0
+                out, token, page_no, items = [], None, 0, 0
                 while True:
                     try:
                         body, error = transport(kind, request_id, token, _page_size(kind, cap))
@@ -54,8 +53,8 @@ def _fetch_partition(kind: str, transport, cap: int):
                     if not token or items >= cap or kind in ("search", "channel"):
                         break
                     page_no += 1
-            yield pd.DataFrame(out, columns=[f.name for f in PAGES.fields]).astype(
-                {"page_no": "int32", "run_id": "int64"})
+                yield pd.DataFrame(out, columns=[f.name for f in PAGES.fields]).astype(
+                    {"page_no": "int32", "run_id": "int64"})
     return run
 
 

@@ -18,13 +18,18 @@ from chorus.schemas import CHANNEL_BODY, COMMENT_BODY, PAGES, PLAYLIST_BODY, SEA
 PAGE_COLUMNS = [f.name for f in PAGES.fields]
 
 
+def page_hash() -> Column:
+    """Hash that tells apart pages with one place and time."""
+    return F.xxhash64("body", "error", "page_token")
+
+
 def hashed_pages(pages: DataFrame, **parsed: Column) -> DataFrame:
     """Page rows with ``page_hash`` (of body, error and token) and the columns ``parsed`` in place of the body.
 
     Bodies are parsed and hashed where they are read, so no later shuffle carries them.
     """
     return pages.select(*[c for c in PAGE_COLUMNS if c != "body"],
-                        F.xxhash64("body", "error", "page_token").alias("page_hash"),
+                        page_hash().alias("page_hash"),
                         *[column.alias(name) for name, column in parsed.items()])
 
 

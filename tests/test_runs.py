@@ -17,7 +17,7 @@ from chorus.schemas import COMMENTS
 from chorus.sources.store import Store
 from chorus.sources.tables import Tables
 from tests.conftest import table_root
-from tests.pagegen import at, channel_body, page, pages_df, search_body
+from tests.pagegen import at, channel_body, comment_body, comment_item, page, pages_df, playlist_body, search_body
 from tests.test_pipeline import ContainsLetterScorer
 
 REQUESTS = "request_id bigint, run_id bigint, channel_input string, requested_at timestamp"
@@ -74,6 +74,30 @@ def test_single_update_logs_only_its_run(spark, named_run):
     assert {r.video_id for r in store.read("comment_batch").collect()} <= listed
 
 
+def test_requests_follow_from_earlier_answers(spark, tmp_path):
+    from chorus.plans.fetching import fetch_from_inputs
+
+    requests = spark.createDataFrame([(1, 1, "@good", at(0)), (2, 1, "@none", at(0)), (3, 1, "UCgood000000", at(0)),
+                                      (4, 1, "UCunseen0000", at(0))], REQUESTS)
+    search = pages_df(spark, [page("good", 0, search_body(["UCgood000000", "UCother00000"])), page("none", 0, search_body([])),
+                              page("nobody-asks", 0, search_body(["UCother00000"]))])
+    channel = pages_df(spark, [page("UCgood000000", 0, channel_body("UCgood000000", "t", "UUgood"))])
+    videos = [(v, v, None) for v in ("v1", "v2", "v3", "beyond")]
+    playlist = pages_df(spark, [page("UUgood", 0, playlist_body(videos[:2], "a")), page("UUgood", 1, playlist_body(videos[2:]), token="a")])
+    first = comment_body([comment_item("c1"), comment_item("c2")], "b")
+    comment = pages_df(spark, [page("v1", 0, first), page("v1", 0, first), page("v1", 0, first, minute=5),
+                               page("v1", 1, error="HttpError 500", token="b"),
+                               page("v2", 0, comment_body([comment_item("c3")])), page("beyond", 0, comment_body([]))])
+    store = Store(spark, str(tmp_path))
+    got = {tuple(r)[1:] for r in fetch_from_inputs(store, requests, search, channel, playlist, comment, n_videos=3).collect()}
+    assert got == {
+        ("search", "good", 1, 2, "end"), ("search", "none", 1, 0, "end"),
+        ("channel", "UCgood000000", 1, 1, "end"), ("channel", "UCunseen0000", 0, 0, "missing"),
+        ("playlist", "UUgood", 2, 3, "cap"),
+        ("comment", "v1", 2, 2, "error"), ("comment", "v2", 1, 1, "end"), ("comment", "v3", 0, 0, "missing")}
+    assert {r.request_id for r in store.read("comment_pages").collect()} == {"v1", "v2"}
+
+
 def test_sentiment_by_run_shifts_from_run_to_run(spark):
     scored = spark.createDataFrame([(1, "v", "POSITIVE"), (1, "v", "NEGATIVE"), (2, "v", "POSITIVE"), (2, "gone", "NEGATIVE")],
                                    "run_id bigint, video_id string, sentiment_label string")
