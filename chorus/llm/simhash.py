@@ -147,6 +147,11 @@ def near_duplicates(docs: DataFrame, length: int = 3) -> DataFrame:
 
 
 def keep_first_of_groups(docs: DataFrame, length: int = 3) -> DataFrame:
-    """The first document of each near-duplicate group, with the columns of ``docs``."""
+    """The first document of each near-duplicate group, with the columns of ``docs``.
+
+    Rows that share a ``doc_id`` count as one document. Rows without one can't be the first of a group that
+    has ids, nor be told apart, so all of them stay.
+    """
     first = near_duplicates(docs, length).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))

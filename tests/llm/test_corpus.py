@@ -238,3 +238,12 @@ def test_preferences_share_the_longest_prefix(spark):
     assert [tuple(s) for s in one.chosen] == [("<|assistant|>\n", False), ("good<|end|>\n", True)]
     assert [s.trained for s in one.rejected] == [False, True, False, False]
     assert (three.shared_turns, three.prompt) == (0, "")
+
+
+def test_near_duplicate_removal_keeps_rows_without_an_id(spark):
+    text = "the quick brown fox jumps over the lazy dog"
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "quite another story about ships at sea")],
+                                 "doc_id long, text string")
+    kept = simhash.keep_first_of_groups(docs, length=3)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, text), (0, text), (0, "quite another story about ships at sea")])
