@@ -167,3 +167,14 @@ def test_page_bodies_are_never_shuffled(spark):
         lines = plan.splitlines()
         keys = [line for line in lines if "Aggregate [" in line or "Repartition" in line or "Window" in line or "Join" in line]
         assert keys and not any(" body#" in line or "[body#" in line for line in keys), name
+
+
+def test_sentiment_shift_is_between_the_two_summaries(spark):
+    root = table_root("sf0.001")
+    before, after = ({r.video_id: r for r in job(spark, root).collect()} for job in (jobs.video_summary, jobs.post_run_video_summary))
+    rows = jobs.video_sentiment_shift(spark, root).collect()
+    assert sorted(r.video_id for r in rows) == sorted(before.keys() | after.keys())
+    for r in rows:
+        old, new = before.get(r.video_id), after.get(r.video_id)
+        assert (r.before_total, r.after_total) == (old.total_comments if old else 0, new.total_comments if new else 0)
+        assert r.shift == (new.pos_pct - old.pos_pct if old and new else None)
