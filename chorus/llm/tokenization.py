@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer cuts a text before every space that a non-space character follows, and
 encodes the parts on their own. Words recur, so each part is encoded once per worker and looked up
-from then on, which gives the same ids several times faster than encoding whole texts.
+from then on, which gives the same ids several times faster than encoding whole texts. Texts that hold
+one of the tokenizer's added tokens, which are found before any cut, are encoded whole.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class _Parts(dict):
 class TextEncoder:
     """Encodes texts with a tokenizer file whose pre-tokenizer is byte-level with its split pattern.
 
-    Strings that name special tokens are ordinary text.
+    Added tokens that a text names get their own ids, as the tokenizer gives them.
     """
 
     def __init__(self, tokenizer: str):
@@ -51,6 +52,8 @@ class TextEncoder:
         loaded = Tokenizer.from_str(tokenizer)
         if loaded.normalizer is not None or "use_regex=True" not in repr(loaded.pre_tokenizer):
             raise ValueError("only byte-level tokenizers without a normalizer can be used here")
+        self._whole = loaded
+        self._added = [token.content for token in loaded.get_added_tokens_decoder().values()]
         self._split, self._model = loaded.pre_tokenizer.pre_tokenize_str, loaded.model
         self._parts = _Parts(self._encode)
 
@@ -60,6 +63,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` and the end id, as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self._added):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + _END
         if len(self._parts) > MOST_PARTS:
             self._parts.clear()
         first, *rest = text.split(" ")

@@ -220,6 +220,17 @@ def test_encoder_equals_the_library_on_odd_white_space():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_encoder_equals_the_library_on_added_tokens():
+    from tokenizers import Tokenizer
+
+    library, own = Tokenizer.from_str(tokenizer_text()), TextEncoder(tokenizer_text())
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    assert added
+    for token in added:  # the texts are made up for this test
+        for text in (token, f"a {token} b", f"a{token}{token} b", f" {token}\n", f"a {token[:-1]} b"):
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_quality_is_learned_from_rows_that_are_not_held_out(spark):
     made = [(i, ("BUY!! NOW!! %%% " if i % 4 == 0 else "A calm line of prose. ") * (i % 7 + 1), int(i % 4 > 0)) for i in range(400)]
     table = spark.createDataFrame([*made, (400, None, 1), (401, "", 0)], "doc_id long, text string, quality int")
