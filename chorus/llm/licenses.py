@@ -2,8 +2,8 @@
 
 A keyword test picks the texts that can hold a statement at all. Their words are then matched by
 ordered rules: each has a keyword that must occur, a regular expression over the words, a priority
-and a label. Where detections overlap, one that lies inside another gives way to it, and of two that
-cross, the one of the lower priority gives way.
+and a label. Where detections cross, they are taken by priority, then from left to right, and each gives
+way to those that stay before it. Of what is left, one that lies inside another gives way to it.
 """
 
 from __future__ import annotations
@@ -62,6 +62,7 @@ LICENSES = {
 }
 
 #: Ways to state a licence, from the most to the least explicit; ``{0}`` is its name.
+#: The last two share a priority: in a list of licences, only the order of the words tells them apart.
 STATEMENTS = (
     "spdx license identifier {0}",
     "(?:is|are) (?:hereby )?(?:licensed|released|distributed|published) under (?:the )?(?:terms of (?:the )?)?{0}(?: licen[sc]e)?",
@@ -92,6 +93,7 @@ def rules(spark: SparkSession) -> DataFrame:
     """``keyword, expression, priority, label, base``: the phrases, then all statements in order."""
     rows = [(phrase.split()[-1], phrase, 0, label, True) for phrase, label in PHRASES.items()]
     for rank, statement in enumerate(STATEMENTS, 1):
+        rank = min(rank, len(STATEMENTS) - 1)
         rows += [(key, statement.format(f"(?:{name})"), rank, label, False) for label, (key, name) in LICENSES.items()]
     rows += [(key, text, len(STATEMENTS) + 1, label, False) for label, key, text in NOTICES]
     names = ("keyword", "expression", "priority", "label", "base")
@@ -130,15 +132,27 @@ def detections(texts: DataFrame) -> DataFrame:
 
 
 def resolved(found: DataFrame) -> DataFrame:
-    """The detections that remain when overlaps are resolved."""
-    ordered = Window.partitionBy("id").orderBy("start", F.desc("end"), "priority", "label")
-    inside = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("end")
-    outer = found.withColumn("_inside", F.coalesce(inside, F.lit(False))).where("not _inside")
-    # No detection holds another now, so starts and ends have one order and only neighbours can cross first.
-    crossed = lambda step: ((F.lag("priority", step).over(ordered) < F.col("priority")) & (
-        (F.lag("end", step).over(ordered) > F.col("start")) if step > 0 else (F.lag("start", step).over(ordered) < F.col("end"))))
-    gives_way = F.coalesce(crossed(1), F.lit(False)) | F.coalesce(crossed(-1), F.lit(False))
-    return outer.withColumn("_gives_way", gives_way).where("not _gives_way").drop("_inside", "_gives_way")
+    """The detections that remain when overlaps are resolved: ``id, start, end, priority, label``."""
+    ordered = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(reached > F.col("start"), 0).otherwise(1)  # of those that overlap, directly or through others
+    runs = found.withColumn("_first", first).withColumn("_run", F.sum("_first").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = runs.groupBy("id", "_run").agg(F.sort_array(F.collect_set(F.struct("priority", "start", "end", "label"))).alias("all"))
+
+    def cross(a: Column, b: Column) -> Column:
+        return (((a["start"] < b["start"]) & (b["start"] < a["end"]) & (a["end"] < b["end"]))
+                | ((b["start"] < a["start"]) & (a["start"] < b["end"]) & (b["end"] < a["end"])))
+
+    def holds(a: Column, b: Column) -> Column:
+        same = (a["start"] == b["start"]) & (a["end"] == b["end"])
+        return (a["start"] <= b["start"]) & (a["end"] >= b["end"]) & (~same | (a < b))
+
+    left = F.aggregate("all", F.filter("all", lambda _: F.lit(False)), lambda stay, x: F.when(
+        F.exists(stay, lambda a: cross(a, x)), stay).otherwise(F.concat(stay, F.array(x))))
+    runs = runs.select("id", left.alias("left"))
+    outer = F.filter("left", lambda x: ~F.exists("left", lambda a: holds(a, x)))
+    return runs.select("id", F.inline(outer))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -173,6 +173,22 @@ def test_license_phrases_equal_a_word_by_word_search(docs, rows, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def found_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row.labels for row in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_licenses_in_a_list_keep_their_labels(spark):
+    expected = {
+        "MIT License, BSD License": "bsd,mit",
+        "MIT License, BSD License, ISC License": "bsd,isc,mit",
+        "License: MIT, License: BSD, License: ISC": "bsd,isc,mit",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        "Licensed under the Apache License, Version 2.0.": "apache-2",
+    }
+    assert found_labels(spark, expected) == list(expected.values())
+
+
 def test_packing_is_gapless_and_tight(docs, rows, empty):
     pieces = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     ends = pieces.groupby("sequence_id").length.cumsum()
