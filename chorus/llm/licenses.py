@@ -8,6 +8,8 @@ way to those that stay before it. Of what is left, one that lies inside another
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,43 +25,88 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Licences as ``label: (keyword, expression of the names in lower-case words)``.
-LICENSES = {
-    "mit": ("mit", "mit(?: expat)?|expat"),
-    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    "apache": ("apache", "apache(?: software)?"),
-    "gpl-2": ("general", "gnu general public(?: license)?(?: version| v)? 2(?: 0)?"),
-    "gpl-3": ("general", "gnu general public(?: license)?(?: version| v)? 3(?: 0)?"),
-    "gpl": ("general", "(?:gnu )?general public"),
-    "lgpl": ("lesser", "(?:gnu )?lesser general public"),
-    "agpl": ("affero", "(?:gnu )?affero general public"),
-    "bsd-2": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    "bsd-3": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
-    "bsd": ("bsd", "bsd"),
-    "mpl-2": ("mozilla", "mozilla public(?: license)?(?: version)? 2(?: 0)?"),
-    "mpl": ("mozilla", "mozilla public"),
-    "epl": ("eclipse", "eclipse public"),
-    "cddl": ("distribution", "common development and distribution"),
-    "isc": ("isc", "isc"),
-    "zlib": ("zlib", "zlib(?: libpng)?"),
-    "boost": ("boost", "boost(?: software)?"),
-    "artistic": ("artistic", "artistic"),
-    "wtfpl": ("wtfpl", "wtfpl"),
-    "unlicense": ("unlicense", "unlicense"),
-    "ofl": ("font", "sil open font"),
-    "odbl": ("database", "open (?:data commons open )?database"),
-    "gfdl": ("documentation", "(?:gnu )?free documentation"),
-    "eupl": ("union", "european union public"),
-    "python": ("python", "python(?: software foundation)?"),
-    "postgresql": ("postgresql", "postgresql"),
-    "cc0": ("cc0", "cc0(?: 1 0)?(?: universal)?"),
-    "cc-by": ("by", "(?:cc|creative commons) (?:by|attribution)(?: [1-4] 0)?"),
-    "cc-by-sa": ("by", "cc by sa(?: [1-4] 0)?"),
-    "cc-by-nd": ("by", "cc by nd(?: [1-4] 0)?"),
-    "cc-by-nc": ("by", "cc by nc(?: [1-4] 0)?"),
-    "cc-by-nc-sa": ("by", "cc by nc sa(?: [1-4] 0)?"),
-    "cc-by-nc-nd": ("by", "cc by nc nd(?: [1-4] 0)?"),
-}
+#: Licences as ``(label, keyword, expression)`` of their names in lower-case words. Every match holds the keyword.
+LICENSES = (
+    ("mit", "mit", "mit(?: expat)?"),
+    ("mit", "expat", "expat"),
+    ("mit-0", "mit", "mit 0|mit no attribution"),
+    ("x11", "x11", "x11"),
+    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
+    ("apache", "apache", "apache(?: software)?"),
+    ("gpl-2", "general", "gnu general public(?: license)?(?: version| v)? v?2(?: 0)?"),
+    ("gpl-3", "general", "gnu general public(?: license)?(?: version| v)? v?3(?: 0)?"),
+    ("gpl", "general", "(?:gnu )?general public"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public"),
+    ("lgpl", "library", "(?:gnu )?library general public"),
+    ("agpl", "affero", "(?:gnu )?affero general public"),
+    ("bsd-0", "0bsd", "0bsd"),
+    ("bsd-2", "bsd", "bsd 2 clause|2 clause bsd|simplified bsd"),
+    ("bsd-2", "freebsd", "freebsd"),
+    ("bsd-3", "bsd", "bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd"),
+    ("bsd-4", "bsd", "bsd 4 clause|4 clause bsd|original bsd"),
+    ("bsd", "bsd", "bsd"),
+    ("mpl-2", "mozilla", "mozilla public(?: license)?(?: version| v)? v?2(?: 0)?"),
+    ("mpl", "mozilla", "mozilla public"),
+    ("mpl-2", "mpl", "mpl(?: version| v)? v?2(?: 0)?"),
+    ("mpl", "mpl", "mpl(?: 1 [01])?"),
+    ("epl", "eclipse", "eclipse public"),
+    ("epl", "epl", "epl(?: [12] 0)?"),
+    ("cddl", "distribution", "common development and distribution"),
+    ("cddl", "cddl", "cddl(?: 1 [01])?"),
+    ("isc", "isc", "isc"),
+    ("zlib", "zlib", "zlib(?: libpng)?"),
+    ("boost", "boost", "boost(?: software)?"),
+    ("boost", "bsl", "bsl 1 0"),
+    ("busl", "busl", "busl(?: 1 1)?"),
+    ("busl", "business", "business source"),
+    ("sspl", "sspl", "sspl(?: 1 0)?"),
+    ("sspl", "server", "server side public"),
+    ("artistic", "artistic", "artistic(?: [12] 0)?"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("ofl", "font", "sil open font"),
+    ("ofl", "ofl", "ofl(?: 1 [01])?"),
+    ("odbl", "database", "open (?:data commons open )?database"),
+    ("odbl", "odbl", "odbl(?: 1 0)?"),
+    ("gfdl", "documentation", "(?:gnu )?free documentation"),
+    ("gfdl", "gfdl", "gfdl(?: 1 [1-3])?"),
+    ("eupl", "union", "european union public"),
+    ("eupl", "eupl", "eupl(?: 1 [0-2])?"),
+    ("ms-pl", "microsoft", "microsoft public"),
+    ("ms-pl", "ms", "ms pl"),
+    ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)?"),
+    ("python", "python", "python(?: software foundation)?(?: 2 0)?"),
+    ("python", "psf", "psf(?: 2 0)?"),
+    ("php", "php", "php(?: 3 01?)?"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by", "by", "(?:cc|creative commons) by(?: [1-4] 0)?"),
+    ("cc-by", "attribution", "(?:cc|creative commons) attribution(?: [1-4] 0)?"),
+    ("cc-by-sa", "sa", "cc by sa(?: [1-4] 0)?"),
+    ("cc-by-sa", "attribution", "creative commons attribution share ?alike(?: [1-4] 0)?"),
+    ("cc-by-nd", "nd", "cc by nd(?: [1-4] 0)?"),
+    ("cc-by-nd", "attribution", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] 0)?"),
+    ("cc-by-nc", "nc", "cc by nc(?: [1-4] 0)?"),
+    ("cc-by-nc", "attribution", "creative commons attribution non ?commercial(?: [1-4] 0)?"),
+    ("cc-by-nc-sa", "nc", "cc by nc sa(?: [1-4] 0)?"),
+    ("cc-by-nc-sa", "attribution", "creative commons attribution non ?commercial share ?alike(?: [1-4] 0)?"),
+    ("cc-by-nc-nd", "nc", "cc by nc nd(?: [1-4] 0)?"),
+    ("cc-by-nc-nd", "attribution", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] 0)?"),
+)
+
+#: Names that state a licence even on their own, in the same form.
+ACRONYMS = (
+    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? v?2(?: 0)?(?: only| or later)?"),
+    ("gpl-2", "gplv2", "(?:gnu )?gplv2"),
+    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? v?3(?: 0)?(?: only| or later)?"),
+    ("gpl-3", "gplv3", "(?:gnu )?gplv3"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:(?: version| v)? v?[23](?: [01])?)?(?: only| or later)?"),
+    ("lgpl", "lgplv2", "(?:gnu )?lgplv2(?: 1)?"),
+    ("lgpl", "lgplv3", "(?:gnu )?lgplv3"),
+    ("agpl", "agpl", "(?:gnu )?agpl(?:(?: version| v)? v?3(?: 0)?)?(?: only| or later)?"),
+    ("agpl", "agplv3", "(?:gnu )?agplv3"),
+)
 
 #: Ways to state a licence, from the most to the least explicit; ``{0}`` is its name.
 #: The last two share a priority: in a list of licences, only the order of the words tells them apart.
@@ -75,18 +122,39 @@ STATEMENTS = (
     "{0} licen[sc]e",
 )
 
-#: Statements that name no licence: ``(label, keyword, expression)``.
+#: Statements without such a name, among them sentences of licence texts: ``(label, keyword, expression)``.
 NOTICES = (
     ("all-rights-reserved", "rights", "all rights(?: are)? reserved"),
     ("public-domain", "domain", "(?:released |placed |dedicated )?(?:in|into|to) the public domain"),
     ("no-commercial-use", "commercial", "(?:not for|no|non) commercial use(?: only)?"),
     ("no-redistribution", "redistribution", "(?:no redistribution|redistribution (?:is )?(?:prohibited|forbidden|not permitted))"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
+    ("mit", "hereby", "permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
+    ("x11", "consortium", "the name of the x consortium shall not be used"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3", "endorse", "names of its contributors may be used to endorse or promote products"),
+    ("bsd-4", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("apache-2", "compliance", "you may not use this file except in compliance with the license"),
+    ("apache-2", "writing", "unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("gpl-2", "general", "general public license as published by the free software foundation(?: either)? version 2"),
+    ("gpl-3", "general", "general public license as published by the free software foundation(?: either)? version 3"),
+    ("lgpl", "lesser", "lesser general public license as published by the free software foundation(?: either)? version [23]"),
+    ("agpl", "affero", "affero general public license as published by the free software foundation(?: either)? version 3"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "waived", "waived all copyright and related or neighboring rights"),
+    ("json", "evil", "the software shall be used for good not evil"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("beerware", "beer", "you can buy me a beer in return"),
 )
 
 #: Matches every text in which any rule or phrase can match, written in any case and with any separators.
-_CAN_MATCH = (r"(?i)licen[sc]|spdx|under|terms|subject|governed|rights|domain|commercial|redistribution|proprietary"
-              r"|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by")
+_CAN_MATCH = (r"(?i)licen[sc]|spdx|under|terms|subject|governed|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|gpl|"
+              + "|".join(sorted({keyword for _, keyword, _ in NOTICES})))
 
 
 def rules(spark: SparkSession) -> DataFrame:
@@ -94,10 +162,12 @@ def rules(spark: SparkSession) -> DataFrame:
     rows = [(phrase.split()[-1], phrase, 0, label, True) for phrase, label in PHRASES.items()]
     for rank, statement in enumerate(STATEMENTS, 1):
         rank = min(rank, len(STATEMENTS) - 1)
-        rows += [(key, statement.format(f"(?:{name})"), rank, label, False) for label, (key, name) in LICENSES.items()]
-    rows += [(key, text, len(STATEMENTS) + 1, label, False) for label, key, text in NOTICES]
+        rows += [(key, statement.format(f"(?:{name})"), rank, label, False) for label, key, name in LICENSES + ACRONYMS]
+    rows += [(key, text, len(STATEMENTS) + 1, label, False) for label, key, text in ACRONYMS + NOTICES]
     names = ("keyword", "expression", "priority", "label", "base")
-    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(r, names)]) for r in rows])))
+    table = F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])),
+                        "array<struct<keyword: string, expression: string, priority: int, label: string, base: boolean>>")
+    return spark.range(1).select(F.inline(table))
 
 
 def _words(text: Column) -> Column:

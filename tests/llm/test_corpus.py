@@ -189,6 +189,37 @@ def test_licenses_in_a_list_keep_their_labels(spark):
     assert found_labels(spark, expected) == list(expected.values())
 
 
+def test_license_names_ids_and_texts_are_found(spark):
+    expected = {
+        "Licensed under Creative Commons Attribution 4.0": "cc-by",
+        "FreeBSD License": "bsd-2",
+        "Expat License": "mit",
+        "SPDX-License-Identifier: GPL-3.0": "gpl-3",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+        "This is GPLv2 code, that is LGPL.": "gpl-2,lgpl",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+    }
+    assert found_labels(spark, expected) == list(expected.values())
+
+
+def drawn(expression, draw):
+    """A text that ``expression`` matches."""
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", expression):
+        chosen = "" if group[2] and draw.random() < 0.5 else draw.choice(group[1].split("|"))
+        expression = expression[:group.start()] + chosen + expression[group.end():]
+    text = re.sub(r"\[(\w)[^]]*\]", r"\1", draw.choice(expression.split("|")))
+    return re.sub(r"(.)\?", lambda m: draw.choice(["", m[1]]), text)
+
+
+def test_no_license_rule_is_kept_from_its_texts(spark):
+    draw, gate = random.Random(5), re.compile(licenses._CAN_MATCH)
+    for rule in licenses.rules(spark).collect():
+        for _ in range(12):
+            text = drawn(rule.expression, draw)
+            assert re.fullmatch(rule.expression, text), (rule, text)
+            assert rule.keyword in text.split() and gate.search(text), (rule, text)
+
+
 def test_packing_is_gapless_and_tight(docs, rows, empty):
     pieces = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     ends = pieces.groupby("sequence_id").length.cumsum()
