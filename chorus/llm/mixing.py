@@ -31,7 +31,7 @@ def _source() -> Column:
 
 
 def _key(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _KEY_BITS)
+    return F.shiftrightunsigned(F.xxhash64("doc_id", whole(), F.lit(seed)), 64 - _KEY_BITS)
 
 
 def sized(docs: DataFrame, seed: int = 42) -> DataFrame:
@@ -68,7 +68,7 @@ def source_cuts(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
     ``docs`` is a stored result of ``sized``. A source gives ``epochs`` whole passes, then its
     documents with a key below ``cut_key``, then the share ``part`` of the document at that key
-    (documents with one ``doc_id`` have one key and share the cut). ``ranges`` is a power of two.
+    (rows with one ``doc_id`` and text have one key and share the cut). ``ranges`` is a power of two.
     """
     width = _KEY_BITS - (ranges.bit_length() - 1)
     docs = docs.withColumn("range", F.shiftright("key", width))

@@ -61,6 +61,13 @@ def test_mix_meets_the_target_of_every_source(docs, rows, empty):
     assert mixing.mix_sizes(empty).count() == 0
 
 
+def test_mix_cuts_one_document_where_ids_are_missing(spark):
+    texts = [f"text number {i} of ten words that are made up" for i in range(40)]
+    docs = spark.createDataFrame([(None, text, "a") for text in texts], "doc_id long, text string, source string")
+    mixed = [row.text for row in mixing.mix_documents(docs, weights=(1,), share=0.52, most=2).collect()]
+    assert sum(text not in texts for text in mixed) <= 1 and len(mixed) <= 22
+
+
 def test_exact_copies_are_found_now_and_later(spark, docs, rows, empty):
     index = exact.open_index(spark, f"{new_run_dir(spark, 'test')}/index")
     digests = {i: hashlib.sha256(SPACES.sub(" ", t or "").encode()).hexdigest() for i, t in rows}
