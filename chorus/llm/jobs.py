@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.llm import exact, licenses, mixing, packing, passages, quality, simhash, sketches, token_files
+from chorus.llm import (alignment, exact, licenses, mixing, packing, passages, pieces, quality, simhash, sketches,
+                        token_files)
 from chorus.llm.common import read
 from chorus.session import new_run_dir
 
@@ -55,3 +56,13 @@ def token_file(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of each document without passages of 100 bytes or more that occur earlier."""
     return passages.removal_digests(read(spark, root, "documents"))
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded with a SentencePiece model and decoded again."""
+    return pieces.round_trip_digests(read(spark, root, "documents"))
+
+
+def align_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common the pairs are."""
+    return alignment.align_documents(read(spark, root, "documents"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -24,20 +25,40 @@ LONGEST_PART = 64
 END_ID = 0
 
 
-class _Parts(dict):
-    """Little-endian 32-bit ids of each part seen so far."""
+#: The split pattern of byte-level tokenizers for texts whose characters lie below U+0250, where the classes
+#: of letters, numbers and white space are few enough to be named; such words need no call of the library's own.
+_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W0-9_²³¹¼½¾]+| ?[0-9²³¹¼½¾]+| ?(?:[^\w\t-\r \x85\xa0]|_)+"
+                   r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on.
+BYTE_CHARACTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(0x100 + i) for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
+
+class Parts(dict):
+    """What ``encode`` makes of each part of a text seen so far, given without the space before it."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, part: str):
         if part == "" or part[0].isspace():
             raise ValueError("this part continues the white space before it")
-        ids = self._encode(" " + part)
+        found = self._encode(part)
         if len(part) <= LONGEST_PART:
-            self[part] = ids
-        return ids
+            self[part] = found
+        return found
+
+    def of(self, text: str, most: int = MOST_PARTS) -> list:
+        """The values of all parts of a text that a space precedes; it is cut at single spaces only."""
+        if len(self) > most:
+            self.clear()
+        try:
+            return [self[part] for part in text.split(" ")]
+        except ValueError:
+            first, *rest = re.split(r"(?<=[^ ]) (?=\S)", text)
+            return [self._encode(first), *[self[part] for part in rest]]
 
 
 class TextEncoder:
@@ -55,11 +76,22 @@ class TextEncoder:
         self._whole = loaded
         self._added = [token.content for token in loaded.get_added_tokens_decoder().values()]
         self._split, self._model = loaded.pre_tokenizer.pre_tokenize_str, loaded.model
-        self._parts = _Parts(self._encode)
-
-    def _encode(self, text: str) -> bytes:
-        ids = [token.id for word, _ in self._split(text) for token in self._model.tokenize(word)]
-        return np.array(ids, "<u4").tobytes()
+        self._parts = Parts(lambda part: self.encode_plain(" " + part))
+
+    def encode_plain(self, text: str) -> bytes:
+        """The ids of ``text``, in which added tokens are text like any other."""
+        word = text[1:]
+        if text[:1] == " " and word.isascii() and word.isalpha():
+            words = [BYTE_CHARACTERS[32] + word]
+        elif text and max(text) < "\u0250":
+            words = [word.encode().decode("latin-1").translate(BYTE_CHARACTERS) for word in _WORD.findall(text)]
+        else:
+            words = [word for word, _ in self._split(text)]
+        return array("I", [token.id for word in words for token in self._model.tokenize(word)]).tobytes()
+
+    def vocabulary(self) -> dict[str, int]:
+        """The tokens of the model, in its characters for bytes, and their ids."""
+        return self._whole.get_vocab(with_added_tokens=False)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` and the end id, as little-endian unsigned 32-bit integers."""
@@ -74,7 +106,7 @@ class TextEncoder:
         except ValueError:  # runs of white space: cut only where a part begins with another character
             first, *rest = re.split(r" (?=\S)", text)
             ids = [parts[part] for part in rest]
-        return b"".join([self._encode(first) if first else b"", *ids, _END])
+        return b"".join([self.encode_plain(first) if first else b"", *ids, _END])
 
 
 _END = np.array([END_ID], "<u4").tobytes()
