@@ -39,15 +39,24 @@ def _buckets(spark: SparkSession, index: str) -> int:
     return int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
 
 
+def close_index(spark: SparkSession, index: str) -> None:
+    """Take the index table out of the session's catalogue. Its files stay, so ``open_index`` finds it again."""
+    spark.sql(f"DROP TABLE IF EXISTS {index}")
+
+
 def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     """Match ``docs`` to the index table ``index`` and add their new digests to it.
 
     Returns per row ``doc_id, keep_id, group_size, kept, text_sha256``: the document that stays for
     this text (one indexed earlier, else the smallest ``doc_id``), how many rows of ``docs`` share
     it, and whether this row's document is the one that stays. Null texts count as empty.
+
+    The index remembers which document stays, so a batch that is run again, for instance as its job stopped
+    before the result was stored, keeps the same documents. Texts whose documents have no id stay each time.
     """
     rows = stored(docs.select("doc_id", text_digest().alias("digest")), "exact-digests")
-    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
+    # Stored before the join, or else Spark joins first and shuffles every copy of a common text.
+    groups = stored(rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size")), "exact-texts")
     known = docs.sparkSession.table(index).hint("merge")
     fresh = groups.join(known, "digest", "left_anti").withColumnRenamed("first_id", "keep_id")
     seen = groups.join(known, "digest").drop("first_id")
@@ -56,14 +65,14 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     add = groups.where("fresh").select("digest", "keep_id")
     add.repartition(_buckets(docs.sparkSession, index), "digest").write.insertInto(index)
     return join_members(rows, groups, "digest", "group_size").select(
-        "doc_id", "keep_id", "group_size",
-        (F.col("fresh") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), F.col("digest").alias("text_sha256"))
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.col("digest").alias("text_sha256"))
 
 
 def keep_first(docs: DataFrame, index: str) -> DataFrame:
-    """The rows of ``docs`` whose text is new to the index, one for each text, all columns kept."""
+    """The rows of ``docs`` whose document stays by ``deduplicate``, one for each text, all columns kept."""
     row_id = F.coalesce("doc_id", F.lit(-(2**63)))
     kept = deduplicate(docs, index).where("kept").select(row_id.alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = docs.withColumns({"_id": row_id, "_digest": text_digest()})
+    rows = docs.select(F.struct("*").alias("_row"), row_id.alias("_id"), text_digest().alias("_digest"))
     keys = ["_id", "_digest"]
-    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select("_row.*")

@@ -18,7 +18,9 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def deduplicate_exact(spark: SparkSession, root: str) -> DataFrame:
     """Documents with equal texts, matched through a fresh digest index."""
     index = exact.open_index(spark, f"{new_run_dir(spark, 'digest-index')}/index")
-    return exact.deduplicate(read(spark, root, "documents"), index)
+    found = exact.deduplicate(read(spark, root, "documents"), index)
+    exact.close_index(spark, index)
+    return found
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

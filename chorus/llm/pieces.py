@@ -27,6 +27,8 @@ from chorus.session import ship_package
 
 #: Stands for a space in normalised texts and pieces.
 MARK = "▁"
+#: Ids that are passed on at once.
+BATCH_IDS = 1 << 18
 
 
 class CharacterMap:
@@ -177,7 +179,7 @@ def model_bytes(path: str | None = None) -> bytes:
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows or [[]]).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
 
 
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -192,13 +194,16 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(sent.value)
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
+            rows, first, held = [], 0, 0
+            for number, text in enumerate(batch.column(1), 1):
                 ids, starts, ends = encoder.encode(text.as_py())
                 size = ends[-1:] if len(ends) else [0]
-                rows.append((np.append(ids, encoder.end_id), np.append(starts, size), np.append(ends, size)))
-            columns = zip(*rows) if rows else [[]] * 3
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(_lists(list(c)) for c in columns)], ["doc_id", "ids", "starts", "ends"])
+                rows.append([np.append(*c).astype(np.int32) for c in ((ids, encoder.end_id), (starts, size), (ends, size))])
+                held += len(ids)
+                if held >= BATCH_IDS or number == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:number], *map(_lists, zip(*rows))],
+                                                     ["doc_id", "ids", "starts", "ends"])
+                    rows, first, held = [], number, 0
 
     return docs.select("doc_id", whole().alias("text")).mapInArrow(
         encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, starts array<int>, ends array<int>")

@@ -15,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.common import join_members, stored, whole
@@ -50,15 +50,22 @@ def fingerprint(text: bytes, length: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, length: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``fingerprint`` (the 64 bits as a signed long) and ``digest`` (of the text) of every row of ``docs``."""
     ship_package(docs.sparkSession)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_buffer().to_pybytes(), length) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64)), batch.column(2)],
+                                             ["doc_id", "fingerprint", "digest"])
 
-    return docs.select("doc_id", whole().cast("binary")).mapInArrow(of_batches, "doc_id long, fingerprint long")
+    return docs.select("doc_id", whole().cast("binary"), text_key()).mapInArrow(
+        of_batches, "doc_id long, fingerprint long, digest long")
+
+
+def text_key() -> Column:
+    """A hash that tells texts under one ``doc_id`` apart."""
+    return F.xxhash64(whole())
 
 
 def _variants(prints: DataFrame) -> DataFrame:
@@ -123,12 +130,8 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield links(*map(np.concatenate, zip(*held)))
 
 
-def near_duplicates(docs: DataFrame, length: int = 3) -> DataFrame:
-    """Group documents whose fingerprints are linked, directly or through others.
-
-    Returns ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id``
-    of the document's group. Null and empty texts have fingerprint 0 and are linked like any other.
-    """
+def _grouped(docs: DataFrame, length: int) -> DataFrame:
+    """Every row's ``doc_id, digest, fingerprint``, its group (``root``) and the smallest ``doc_id`` there."""
     rows = stored(fingerprints(docs, length), "simhash-fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
                     "simhash-distinct")
@@ -140,18 +143,31 @@ def near_duplicates(docs: DataFrame, length: int = 3) -> DataFrame:
     grouped = stored(grouped, "simhash-groups")
     firsts = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("prints")),
                     "simhash-firsts")
-    found = stored(join_members(grouped, firsts, "root", "prints").select("fingerprint", "copies", "component_id"),
+    found = stored(join_members(grouped, firsts, "root", "prints").select("fingerprint", "copies", "root", "component_id"),
                    "simhash-components")
-    return join_members(rows, found, "fingerprint", "copies").select(
+    return join_members(rows, found, "fingerprint", "copies")
+
+
+def near_duplicates(docs: DataFrame, length: int = 3) -> DataFrame:
+    """Group documents whose fingerprints are linked, directly or through others.
+
+    Returns ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id``
+    of the document's group. Null and empty texts have fingerprint 0 and are linked like any other. Repeated
+    rows are returned as often as they occur; an empty table has no groups.
+    """
+    return _grouped(docs, length).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first_of_groups(docs: DataFrame, length: int = 3) -> DataFrame:
-    """The first document of each near-duplicate group, with the columns of ``docs``.
+    """One document of each near-duplicate group, with the columns of ``docs``.
 
-    Rows that share a ``doc_id`` count as one document. Rows without one can't be the first of a group that
-    has ids, nor be told apart, so all of them stay.
+    The one with the smallest ``doc_id`` stays; rows without an id come last, and different texts under one id
+    go by a hash of the text. Of rows that are equal in both, one stays.
     """
-    first = near_duplicates(docs, length).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    first = _grouped(docs, length).groupBy("root").agg(F.min(order).alias("_first")).select(
+        F.coalesce("_first.doc_id", F.lit(-(2**63))).alias("_id"), F.col("_first.digest").alias("_digest"))
+    rows = docs.select(F.struct("*").alias("_row"), F.coalesce("doc_id", F.lit(-(2**63))).alias("_id"), text_key().alias("_digest"))
+    keys = ["_id", "_digest"]
+    return rows.join(first, keys, "left_semi").dropDuplicates(keys).select("_row.*")

@@ -305,10 +305,23 @@ def test_preferences_share_the_longest_prefix(spark):
     assert (three.shared_turns, three.prompt) == (0, "")
 
 
-def test_near_duplicate_removal_keeps_rows_without_an_id(spark):
-    text = "the quick brown fox jumps over the lazy dog"
-    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "quite another story about ships at sea")],
-                                 "doc_id long, text string")
+def test_near_duplicate_removal_keeps_one_row_of_each_group(spark):
+    text, other = "the quick brown fox jumps over the lazy dog", "quite another story about ships at sea"
+    third = "a third text, which shares its number with the second one"
+    docs = spark.createDataFrame([(1, text, 0), (2, text, 1), (None, text, 2), (None, other, 3), (None, other, 4), (7, third, 5), (7, "", 6)],
+                                 "doc_id long, text string, _id long")
     kept = simhash.keep_first_of_groups(docs, length=3)
-    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
-        [(1, text), (0, text), (0, "quite another story about ships at sea")])
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, text), (0, other), (7, third), (7, "")])
+    assert {r["_id"] for r in kept.collect()} <= {0, 3, 4, 5, 6}
+
+
+def test_a_batch_that_is_run_again_keeps_the_same_documents(spark, docs, rows):
+    path = f"{new_run_dir(spark, 'test')}/index"
+    made = docs.withColumn("_id", F.col("doc_id") * 2).withColumn("_digest", F.lit("own"))
+    index = exact.open_index(spark, path)
+    first = sorted(exact.keep_first(made, index).select("doc_id", "_id", "_digest").collect())
+    exact.close_index(spark, index)
+    again = sorted(exact.keep_first(made, exact.open_index(spark, path)).select("doc_id", "_id", "_digest").collect())
+    assert first == again and len(first) == len({SPACES.sub(" ", t or "") for _, t in rows})
+    assert all(r["_id"] == 2 * r.doc_id and r["_digest"] == "own" for r in first)
