@@ -20,7 +20,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact.keep_first(docs, exact.open_index(spark, f"{new_run_dir(spark, 'digest-index')}/index"))
+    index = exact.open_index(spark, f"{new_run_dir(spark, 'digest-index')}/index")
+    kept = exact.keep_first(docs, index)
+    exact.close_index(spark, index)
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
