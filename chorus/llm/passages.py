@@ -11,8 +11,8 @@ one trigger. From this follow the two steps of the parse:
    ``length`` bytes, which shows the strings that they share and the first place of each.
 
 As phrases overlap by ``length`` - 1 bytes, no suffix runs on into the next phrase, and the order of
-the parse itself is never needed. Sorting goes by 64-bit hashes: only equality and first places
-matter. Each task first settles repeats among its own rows, so that no trigger, phrase or string, however
+the parse itself is never needed. Sorting goes by hashes, as only equality and first places matter; those
+of strings have 96 bits, so that no two different strings are expected to meet in any corpus. Each task first settles repeats among its own rows, so that no trigger, phrase or string, however
 common, has more rows in a shuffle than there are batches.
 """
 
@@ -34,7 +34,7 @@ TRIGGER = 32
 BLOCK = 1 << 18
 
 _BYTE = np.random.default_rng(2017).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x5851F42D4C957F2D
+_BASE, _SECOND_BASE = 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -46,13 +46,14 @@ def _powers(base: int, count: int) -> np.ndarray:
 class _Hashes:
     """Polynomial hashes of the substrings of one block."""
 
-    powers = inverse = np.empty(0, np.uint64)
+    powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def __init__(self, block: np.ndarray):
-        if len(self.powers) <= len(block):
+    def __init__(self, block: np.ndarray, base: int = _BASE):
+        if base not in self.powers or len(self.powers[base][0]) <= len(block):
             size = max(4096, 2 * len(block))
-            _Hashes.powers, _Hashes.inverse = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[block] * self.powers[:len(block)])])
+            self.powers[base] = _powers(base, size), _powers(pow(base, -1, 1 << 64), size)
+        powers, self.inverse = self.powers[base]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[block] * powers[:len(block)])])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         found = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
@@ -84,14 +85,15 @@ def phrases(text: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty((0, 4), np.uint64)
 
 
-def string_hashes(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the strings that start in the given ranges."""
-    raw, starts, found = np.frombuffer(text, np.uint8), [], []
+def string_hashes(text: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Rows ``(hash, check, start)`` of the strings that start in the given ranges: 64 and 32 bits of hashes."""
+    raw, found = np.frombuffer(text, np.uint8), []
     for a, b in zip(first.tolist(), last.tolist()):
         at = np.arange(b - a + 1)
-        starts.append(at + a)
-        found.append(_Hashes(raw[a:b + LENGTH]).of(at, at + LENGTH))
-    return np.concatenate(starts), np.concatenate(found)
+        block = raw[a:b + LENGTH]
+        hashed, check = (_Hashes(block, base).of(at, at + LENGTH) for base in (_BASE, _SECOND_BASE))
+        found.append(np.stack([hashed.view(np.int64), (check >> np.uint64(32)).view(np.int64), at + a], axis=1))
+    return np.concatenate(found)
 
 
 def _new(*columns: np.ndarray) -> np.ndarray:
@@ -162,14 +164,6 @@ def _joined(rows: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.column_stack([spread, np.zeros_like(first), doc_id, first, (ends - first) | tag << 24]), kind[heads]
 
 
-def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last of each run of neighbouring starts; no run is longer than a block."""
-    starts = np.unique(starts)
-    new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(starts) != 1) | (starts[1:] % BLOCK == 0)
-    return starts[new], starts[np.append(new[1:], True)] if len(starts) else starts
-
-
 def _settle(rows: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
     """The kind of each sorted phrase: a repeat, the only entry of its trigger, or one of several."""
     trigger, content, doc_id, first, tag = rows.T
@@ -212,78 +206,89 @@ def _result(text: bytes, first: np.ndarray, last: np.ndarray) -> dict:
     return {"starts": starts.tolist(), "ends": ends.tolist(), "kept": kept}
 
 
-_SETTLED = pa.schema([("doc_id", pa.int64()), ("tag", pa.int64()), ("text", pa.binary()), ("first", pa.list_(pa.int64())),
-                      ("last", pa.list_(pa.int64())), ("ask_first", pa.list_(pa.int64())), ("ask_last", pa.list_(pa.int64()))])
-_SETTLED_TYPE = ("doc_id long, tag long, text binary, first array<long>, last array<long>, "
-                 "ask_first array<long>, ask_last array<long>")
+_PLACE = ["key", "mark", "tag", "doc_id", "first"]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the strings of dictionary entries to compare, once per batch; the batch's own repeats are settled."""
+    """The strings of dictionary entries to compare, and the runs of starts that are settled.
+
+    ``key`` and ``mark`` are the two hashes of a string. Settled runs only pass through the shuffle, under a
+    key of their own; their ``mark`` is -1 less the number of further starts.
+    """
     for batch in batches:
-        rows, asked = [], []
-        for number, (doc_id, tag, text, found) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+        asked, size = [], 0
+        for doc_id, tag, text, found in zip(*(c.to_pylist() for c in batch.columns)):
             ranges = np.array([(r["first"], r["last"], r["repeat"]) for r in found], np.int64).reshape(-1, 3)
             sure, open_ = ranges[ranges[:, 2] == 1], ranges[ranges[:, 2] == 0]
-            if len(open_):
-                start, hashed = string_hashes(text, open_[:, 0], open_[:, 1])
-                asked.append(np.column_stack([hashed.view(np.int64), np.full(len(start), doc_id), start,
-                                              np.full(len(start), tag), np.full(len(start), number)]))
-            rows.append([doc_id, tag, text, sure[:, 0], sure[:, 1], [], []])
+            if len(sure):
+                yield _places(_settled(np.full(len(sure), tag), np.full(len(sure), doc_id), sure[:, 0], sure[:, 1]))
+            part = np.cumsum(open_[:, 1] - open_[:, 0] + 1) // BLOCK
+            for some in np.split(open_, np.flatnonzero(np.diff(part)) + 1) if len(open_) else []:
+                strings = string_hashes(text, some[:, 0], some[:, 1])
+                asked.append(np.column_stack([strings[:, :2], np.full(len(strings), tag), np.full(len(strings), doc_id), strings[:, 2]]))
+                size += len(strings)
+                if size >= 4 * BLOCK:
+                    yield _places(_own_repeats_settled(np.concatenate(asked)))
+                    asked, size = [], 0
         if asked:
-            asked = np.concatenate(asked)
-            asked = asked[np.lexsort((asked[:, 3], asked[:, 2], asked[:, 1], asked[:, 0]))]
-            new = _new(asked[:, 0])
-            heads = asked[np.flatnonzero(new)[np.cumsum(new) - 1]]
-            repeat = (asked[:, 1:4] != heads[:, 1:4]).any(axis=1)
-            order = np.argsort(asked[:, 4], kind="stable")
-            asked, repeat = asked[order], repeat[order]
-            cuts = np.flatnonzero(_new(asked[:, 4]))
-            for a, b in zip(cuts, [*cuts[1:], len(asked)]):
-                row, own, again = rows[asked[a, 4]], asked[a:b], repeat[a:b]
-                row[3], row[4] = (np.concatenate([row[i], runs]) for i, runs in zip((3, 4), _runs(own[again, 2])))
-                row[5], row[6] = _runs(own[~again, 2])
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), _SETTLED)], schema=_SETTLED)
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of each string to compare, in batches of about a block."""
-    for batch in batches:
-        held, size = [], 0
-        for doc_id, tag, text, first, last in zip(*(c.to_pylist() for c in batch.columns)):
-            first, last = np.array(first), np.array(last)
-            block = np.cumsum(last - first + 1) // BLOCK
-            for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(block)) + 1):
-                start, hashed = string_hashes(text, first[part], last[part])
-                held.append(np.column_stack([hashed.view(np.int64), np.full(len(start), doc_id), start, np.full(len(start), tag)]))
-                size += len(start)
-                if size >= BLOCK:
-                    yield _asked(held)
-                    held, size = [], 0
-        if held:
-            yield _asked(held)
+            yield _places(_own_repeats_settled(np.concatenate(asked)))
+
 
+def _places(rows: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], _PLACE)
 
-def _asked(rows: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows).T], ["ask_hash", "doc_id", "ask_start", "tag"])
+
+def _settled(tag: np.ndarray, doc_id: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return np.column_stack([doc_id * 0x9E3779B1 + first, first - last - 1, tag, doc_id, first])
+
+
+def _own_repeats_settled(rows: np.ndarray) -> np.ndarray:
+    """Strings of one task with those settled that have an equal one before them there."""
+    rows = rows[np.lexsort((rows[:, 2], rows[:, 4], rows[:, 3], rows[:, 1], rows[:, 0]))]
+    new = _new(rows[:, 0], rows[:, 1])
+    heads = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    repeat = (rows[:, 2:] != heads[:, 2:]).any(axis=1)
+    again = rows[repeat]
+    if not len(again):
+        return rows
+    again = again[np.lexsort((again[:, 4], again[:, 2], again[:, 3]))]
+    starts = _new(again[:, 2], again[:, 3])
+    starts[1:] |= np.diff(again[:, 4]) != 1
+    heads = np.flatnonzero(starts)
+    _, _, tag, doc_id, first = again[heads].T
+    return np.concatenate([rows[~repeat], _settled(tag, doc_id, first, again[np.append(heads[1:], len(again)) - 1, 4])])
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 2: of strings sorted by hash and place, those that are not the first of their kind."""
-    for hashed, doc_id, start, tag in _whole_groups(batches):
-        new = _new(hashed)
+    """Step 2: settled runs, and of strings sorted by hashes and place those that are not the first of their kind."""
+    for key, mark, tag, doc_id, first in _whole_groups(batches):
+        new = _new(key, mark)
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = (doc_id != doc_id[head]) | (start != start[head]) | (tag != tag[head])
-        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc_id, tag, start)], ["doc_id", "tag", "start"])
+        later = (mark < 0) | (doc_id != doc_id[head]) | (first != first[head]) | (tag != tag[head])
+        last = first + np.where(mark < 0, -1 - mark, 0)
+        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc_id, tag, first, last)], ["doc_id", "tag", "first", "last"])
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs sorted by place, with those joined that touch within a batch."""
+    for batch in batches:
+        doc_id, tag, first, last = (c.to_numpy() for c in batch.columns)
+        if len(doc_id):
+            new = _new(doc_id, tag)
+            # A run within one that lies further back stays as it is, which does no harm.
+            new[1:] |= first[1:] > last[:-1] + 1
+            heads = np.flatnonzero(new)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_id[heads], tag[heads], first[heads], np.maximum.reduceat(last, heads))],
+                                             ["doc_id", "tag", "first", "last"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n_bytes", "starts", "ends", "kept"]
     for batch in batches:
         rows = []
-        for doc_id, text, first, last, more in zip(*(c.to_pylist() for c in batch.columns)):
-            more = np.array(more or [], np.int64)
-            cut = _result(text, np.concatenate([np.array(first, np.int64), more]), np.concatenate([np.array(last, np.int64), more]))
+        for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            places = np.array([(r["first"], r["last"]) for r in runs or []], np.int64).reshape(-1, 2)
+            cut = _result(text, places[:, 0], places[:, 1])
             rows.append((doc_id, len(text), cut["starts"], cut["ends"], cut["kept"]))
         columns = zip(*rows) if rows else [[]] * 5
         types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
@@ -310,20 +315,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         _dictionary, "doc_id long, tag long, first long, last long, repeat boolean")
     found = stored(found.distinct(), "passages-phrases").groupBy("doc_id", "tag").agg(
         F.collect_list(F.struct("first", "last", "repeat")).alias("found"))
-    none = F.array().cast("array<struct<first: long, last: long, repeat: boolean>>")
-    held = stored(rows.join(found, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", F.coalesce("found", none))
-                  .mapInArrow(_suffixes, _SETTLED_TYPE), "passages-settled")
-    # The hashes are made again from the texts rather than kept, as eight bytes a string outweigh the text.
-    asked = held.where(F.size("ask_first") > 0).select("doc_id", "tag", "text", "ask_first", "ask_last").mapInArrow(
-        _strings, "ask_hash long, doc_id long, ask_start long, tag long")
-    later = asked.repartition("ask_hash").sortWithinPartitions(
-        "ask_hash", "doc_id", "ask_start", "tag").mapInArrow(_later, "doc_id long, tag long, start long")
-    later = stored(later.groupBy("doc_id", "tag").agg(F.collect_set("start").alias("more")), "passages-later")
-    columns = ["doc_id", "text", "first", "last", "more"]
-    # Only texts with strings that were compared can have more to cut, so only they are shuffled again.
-    done = held.where(F.size("ask_first") == 0).withColumn("more", F.lit(None).cast("array<long>")).select(columns)
-    rest = held.where(F.size("ask_first") > 0).join(later, ["doc_id", "tag"], "left").select(columns)
-    return done.union(rest).mapInArrow(_cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
+    places = rows.join(found, ["doc_id", "tag"]).select("doc_id", "tag", "text", "found").mapInArrow(
+        _suffixes, ", ".join(f"{name} long" for name in _PLACE))
+    runs = places.repartition("key").sortWithinPartitions("key", "mark", "doc_id", "first", "tag").mapInArrow(
+        _later, "doc_id long, tag long, first long, last long")
+    runs = runs.repartition("doc_id", "tag").sortWithinPartitions("doc_id", "tag", "first").mapInArrow(
+        _joined_runs, "doc_id long, tag long, first long, last long")
+    runs = stored(runs.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "passages-runs")
+    return rows.join(runs, ["doc_id", "tag"], "left").select("doc_id", "text", "runs").mapInArrow(
+        _cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
