@@ -99,21 +99,23 @@ def comment_batch(comment_pages: DataFrame, max_comments: int = 500,
     return last_write_wins(rows, key, COMMENT_ORDER)
 
 
-def ingest_comments(stored: DataFrame, batch: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """Merge a comment batch into the stored comments (whole-row replace by ``comment_id``).
+def store_rows(batch: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """A comment batch as rows of the comments table.
 
-    ``scores`` (``comment_id, sentiment_label, sentiment_score``) labels the batch rows; without
-    it, batch rows are stored unscored and show up in the scoring backlog.
+    ``scores`` (``comment_id, sentiment_label, sentiment_score``) labels them; without it they are
+    unscored and show up in the scoring backlog.
     """
-    rows = batch
     if scores is not None:
-        rows = rows.join(scores.select("comment_id", "sentiment_label", "sentiment_score"),
-                         "comment_id", "left")
+        rows = batch.join(scores.select("comment_id", "sentiment_label", "sentiment_score"), "comment_id", "left")
     else:
-        rows = rows.withColumn("sentiment_label", F.lit(None).cast("string")) \
+        rows = batch.withColumn("sentiment_label", F.lit(None).cast("string")) \
             .withColumn("sentiment_score", F.lit(None).cast("double"))
-    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in COMMENTS.fields])
-    return upsert(stored.select(*[f.name for f in COMMENTS.fields]), rows, "comment_id")
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in COMMENTS.fields])
+
+
+def ingest_comments(stored: DataFrame, batch: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Merge a comment batch into the stored comments (whole-row replace by ``comment_id``)."""
+    return upsert(stored.select(*COMMENTS.names), store_rows(batch, scores), "comment_id")
 
 
 def comment_fetch_errors(comment_pages: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from chorus.operators import activity as A
 from chorus.operators import audience as U
+from chorus.operators import language
+from chorus.operators import changes as K
 from chorus.operators import channels as C
 from chorus.operators import history as H
 from chorus.operators import ingest as I
@@ -23,9 +25,11 @@ from chorus.operators import quality as Q
 from chorus.operators import scoring as R
 from chorus.operators import summaries as S
 from chorus.operators import terms as W
+from chorus.operators.language import LanguageModel
+from chorus.operators.upsert import last_write_wins
 from chorus.plans import pipeline
 from chorus.plans.fetching import fetch_from_inputs
-from chorus.schemas import PAGE_SOURCES
+from chorus.schemas import COMMENT_CHANGES, COMMENTS, PAGE_SOURCES
 from chorus.session import job_dir
 from chorus.sources import pages as P
 from chorus.sources.export import compare_exports, export_tables
@@ -184,6 +188,15 @@ def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
     return W.complaint_terms(t.comments, t.videos)
 
 
+def sentiment_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Fill in the language of every stored comment; per channel, how much sentiment rests on text that is not English."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "sentiment_by_language")
+    model = LanguageModel.fit(spark.read.parquet(f"{t.root}/documents.parquet"))
+    comments = store.write("comments", model.detect(t.comments, "comment_text"))
+    return language.sentiment_by_language(comments, t.videos)
+
+
 def spam_repeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, lower-cased texts posted by three or more distinct authors."""
     return U.spam_repeated_texts(Tables(spark, root).comments)
@@ -323,7 +336,7 @@ def ingest_channels(spark: SparkSession, root: str) -> DataFrame:
     store = run_store(spark, root, "ingest_channels")
     store.write("ingest_errors", I.channel_page_errors(t.channel_pages))
     batch = store.write("channel_batch", I.channel_batch(t.channel_pages))
-    return store.write("channels", I.ingest_channels(t.channels, batch))
+    return store.merge("channels", batch, "channel_id")
 
 
 def ingest_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -332,7 +345,7 @@ def ingest_videos(spark: SparkSession, root: str) -> DataFrame:
     store = run_store(spark, root, "ingest_videos")
     store.write("ingest_errors", I.playlist_page_errors(t.playlist_pages))
     batch = store.write("video_batch", I.video_batch(t.playlist_pages, t.channel_pages, N_VIDEOS))
-    return store.write("videos", I.ingest_videos(t.videos, batch))
+    return store.merge("videos", batch, "video_id")
 
 
 def _ingest_comments(spark: SparkSession, root: str, job: str, before=None) -> DataFrame:
@@ -344,7 +357,7 @@ def _ingest_comments(spark: SparkSession, root: str, job: str, before=None) -> D
     # The batch is written once, as the merge reads it twice.
     batch_df = I.comment_batch(pages, MAX_COMMENTS, before)
     batch = store.write("comment_batch", batch_df, batch_df.schema)
-    merged = store.write("comments", I.ingest_comments(t.comments, batch))
+    merged = store.merge("comments", I.store_rows(batch), "comment_id")
     return merged.drop("sentiment_label", "sentiment_score")
 
 
@@ -384,6 +397,38 @@ def channel_sentiment_by_run(spark: SparkSession, root: str) -> DataFrame:
     return H.channel_sentiment_by_run(scored, videos, t.comment_pages)
 
 
+def comment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Append what the landed pages change in the comments store to a change feed, and apply it to the store."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "comment_changes")
+    comments, feed = store.read("comments"), store.read("comment_changes")
+    # Written first: if the job stops before the store has followed, the next run finds the same changes.
+    changes = store.write("new_changes", K.comment_changes(comments, feed, t.comment_pages, MAX_COMMENTS), COMMENT_CHANGES)
+    feed = store.merge("comment_changes", changes, ["comment_id", "change_no"])
+    store.merge("comments", I.store_rows(K.changed_rows(changes)), "comment_id")
+    return feed.drop("raw_language")
+
+
+def video_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the landed runs that the stored history lacks, one after another, and keep the summary after each."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "video_summary_history")
+    history, applied = store.read("video_summary_history"), store.read("applied_runs")
+    runs = t.comment_pages.groupBy("run_id").agg(F.min("fetched_at").alias("started_at")).join(applied, "run_id", "left_anti")
+    runs = store.write("new_runs", runs)
+    pages = t.comment_pages.join(F.broadcast(runs), "run_id", "left_semi")
+    batch = I.comment_batch(pages, MAX_COMMENTS, key=("run_id", "comment_id"))
+    carry = [c for c in batch.columns if c not in ("comment_id", "is_valid")]
+    batch = store.write("scored_batches", R.score_comments(batch, _scorer(t), carry=carry))
+    comments = store.read("comments")
+    history = store.merge("video_summary_history", store.write("new_history", K.summary_changes(comments, batch, runs)),
+                          ["run_id", "video_id"])
+    last = last_write_wins(batch.join(F.broadcast(runs), "run_id"), "comment_id", ["started_at", "run_id"])
+    store.merge("comments", last.select(*COMMENTS.names), "comment_id")
+    store.merge("applied_runs", runs, "run_id", 1)
+    return history
+
+
 def new_comments_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run: kept items, comments, comments new to the store and earlier runs, refetches."""
     t = Tables(spark, root)

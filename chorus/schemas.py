@@ -64,6 +64,18 @@ ERRORS = _flat(
     "run_id bigint, stage string, subject string, reason string, page_no int"
 )
 
+COMMENT_CHANGES = _flat(
+    "comment_id string, change_no int, change string, run_id bigint, changed_at timestamp, video_id string, "
+    "author_name string, comment_text string, like_count bigint, published_at timestamp, raw_language string, is_valid int"
+)
+
+SUMMARY_HISTORY = _flat(
+    "run_id bigint, video_id string, total_before bigint, total_comments bigint, pos_count bigint, neg_count bigint, "
+    "neu_count bigint, pos_pct double"
+)
+
+RUN_STARTS = _flat("run_id bigint, started_at timestamp")
+
 TABLE_SCHEMAS = {
     "channels": CHANNELS,
     "videos": VIDEOS,
@@ -76,6 +88,9 @@ TABLE_SCHEMAS = {
     "playlist_pages": PAGES,
     "comment_pages": PAGES,
     "ingest_errors": ERRORS,
+    "comment_changes": COMMENT_CHANGES,
+    "video_summary_history": SUMMARY_HISTORY,
+    "applied_runs": RUN_STARTS,
 }
 
 # Page table name -> source name used in monitoring outputs.

@@ -6,15 +6,25 @@ marker, so a half-written version is never read and the table can be rewritten w
 version is still being read. A store may have a *seed* folder of plain Parquet tables
 (``<seed>/<name>.parquet``) that serves reads until the first write of that table.
 
+``merge`` replaces rows by key. The first merge deals a table into buckets by a hash of its key; later ones
+read and write only the buckets that hold changes. Such a version is a ``layout.json`` that names
+the folder of every bucket, most of them written by earlier versions.
+
 This assumes one writer per table at a time. The merge operators are plain DataFrame functions,
 so a transactional table format can replace this class without touching them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chorus.operators.upsert import upsert
 from chorus.schemas import TABLE_SCHEMAS
 
 
@@ -72,6 +82,19 @@ class Store:
                     return candidate
         return None
 
+    def _layout(self, path: str | None) -> dict | None:
+        """The layout of a version made by a merge; None if its folder holds the rows themselves."""
+        if path is None or not self._exists(f"{path}/layout.json"):
+            return None
+        return json.loads(self.spark.read.text(f"{path}/layout.json", wholetext=True).first()[0])
+
+    def _commit_layout(self, path: str, layout: dict) -> None:
+        for leaf, text in (("layout.json", json.dumps(layout)), ("_SUCCESS", "")):
+            fs, p = self._fs(f"{path}/{leaf}")
+            out = fs.create(p, False)
+            out.write(bytearray(text, "utf-8"))
+            out.close()
+
     # -- reads and writes ----------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current version of a table with its fixed schema; empty when never written.
@@ -84,9 +107,17 @@ class Store:
             if schema is None:
                 raise KeyError(f"table {name} has never been written and has no fixed schema")
             return self.spark.createDataFrame([], schema)
+        layout = self._layout(path)
+        if layout:
+            return self._read_buckets(layout, layout["folders"], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
+    def _read_buckets(self, layout: dict, buckets, schema: StructType | None) -> DataFrame:
+        schema = schema or StructType.fromJson(layout["schema"])
+        folders = [f"{self.root}/{layout['folders'][b]}" for b in buckets if b in layout["folders"]]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def write(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the version as read back."""
         if not self.root:
@@ -96,3 +127,43 @@ class Store:
         df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) \
             .write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
+
+    def merge(self, name: str, batch: DataFrame, key: str | Sequence[str], buckets: int = 64) -> DataFrame:
+        """Replace or add the rows of ``batch`` by ``key`` and return the table as read back.
+
+        Keys must not repeat in the batch, which is read several times and so is best a written table. Rows equal
+        to the stored ones are no changes; a batch without changes writes nothing. ``buckets`` counts for a
+        table's first merge only: choose it so that one bucket is a comfortable amount of work for one task.
+        """
+        if not self.root:
+            raise RuntimeError("this store has no root folder to write to")
+        keys = [key] if isinstance(key, str) else list(key)
+        current = self.read(name, TABLE_SCHEMAS.get(name) or batch.schema)
+        schema = current.schema
+        batch = batch.select([batch[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        layout = self._layout(self.location(name))
+        if layout is None:
+            layout = {"buckets": buckets, "schema": schema.jsonValue(), "folders": {}}
+            rows = upsert(current, batch, keys)
+        else:
+            bucket = _bucket(keys, layout["buckets"]).cast("string").alias("bucket")
+            touched = [row["bucket"] for row in batch.select(bucket).distinct().collect()]  # one short text per bucket at most
+            stored = self._read_buckets(layout, touched, schema)
+            news = batch.join(stored, [batch[c].eqNullSafe(stored[c]) for c in schema.names], "left_anti")
+            changed = [row["bucket"] for row in news.select(bucket).distinct().collect()]
+            if not changed:
+                return self.read(name, schema)
+            rows = upsert(self._read_buckets(layout, changed, schema), batch.where(bucket.isin(changed)), keys)
+        data = f"{name}/merged-{uuid.uuid4().hex}"
+        # Rows are dealt by the function that numbers the buckets, so each bucket is one file.
+        rows.repartition(layout["buckets"], *keys).withColumn("bucket", _bucket(keys, layout["buckets"])).write.partitionBy(
+            "bucket").parquet(f"{self.root}/{data}")
+        fs, folder = self._fs(f"{self.root}/{data}")
+        written = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+        folders = layout["folders"] | {leaf.removeprefix("bucket="): f"{data}/{leaf}" for leaf in written if leaf.startswith("bucket=")}
+        self._commit_layout(self.next_version_path(name), layout | {"folders": folders})
+        return self.read(name, schema)
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
