@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators import activity as A
 from chorus.operators import audience as U
-from chorus.operators import language
+from chorus.operators import language, periods, reach
 from chorus.operators import changes as K
 from chorus.operators import channels as C
 from chorus.operators import history as H
@@ -25,6 +25,7 @@ from chorus.operators import quality as Q
 from chorus.operators import scoring as R
 from chorus.operators import summaries as S
 from chorus.operators import terms as W
+from chorus.operators.bursts import burst_parts, bursts
 from chorus.operators.language import LanguageModel
 from chorus.operators.upsert import last_write_wins
 from chorus.plans import pipeline
@@ -157,6 +158,24 @@ def negative_burst_days(spark: SparkSession, root: str) -> DataFrame:
     return A.negative_burst_days(Tables(spark, root).comments)
 
 
+def comment_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of activity per video: when they began and ended, how many people took part, how negative they were."""
+    return bursts(burst_parts(Tables(spark, root).comments))
+
+
+def active_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and four-weekly active commenters per channel, from a stored summary of each day."""
+    t = Tables(spark, root)
+    daily = run_store(spark, root, "active_audience").write("daily_audience", reach.daily_audience(t.comments, t.videos))
+    return reach.active_audience(daily)
+
+
+def sentiment_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Steady periods of each channel's sentiment, and how far it moved between them."""
+    t = Tables(spark, root)
+    return periods.sentiment_periods(t.comments, t.videos)
+
+
 def video_comment_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Per video with a publish time: valid comments within a day and a week, early ones, first comment."""
     t = Tables(spark, root)
@@ -447,6 +466,15 @@ def channel_title_history(spark: SparkSession, root: str) -> DataFrame:
     return run_store(spark, root, "channel_title_history").write("channel_title_history", history, history.schema)
 
 
+def sentiment_by_channel_title(spark: SparkSession, root: str) -> DataFrame:
+    """After the landed runs are merged and scored, sentiment of the comments written under each channel title."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "sentiment_by_channel_title")
+    pipeline.run_pipeline(spark, root, store, None, N_VIDEOS, MAX_COMMENTS, export=False)
+    titles = store.write("channel_title_history", H.channel_title_history(t.channels, t.channel_pages))
+    return H.sentiment_by_channel_title(store.read("comments"), store.read("videos"), titles)
+
+
 def replay_comment_paging(spark: SparkSession, root: str) -> DataFrame:
     """Replay of each run's comment fetch per video by following page tokens."""
     return G.replay_comment_paging(Tables(spark, root).comment_pages, MAX_COMMENTS)

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from chorus.functions.calendar import window_start
 from chorus.operators import quality as Q
-from chorus.schemas import COMMENT_BODY, PAGE_SOURCES, PAGES, RUN_STAGE_ORDER, RUN_STAGES
+from chorus.operators.bursts import PART_KEY, burst_parts, bursts
+from chorus.schemas import COMMENT_BODY, COMMENTS, PAGE_SOURCES, PAGES, RUN_STAGE_ORDER, RUN_STAGES
 from chorus.sources.pages import item_count
 from chorus.streaming.common import ChangeLog, row_key, run_to_end, table_stream
 
@@ -70,3 +71,14 @@ def stream_run_monitor(spark: SparkSession, root: str, out_dir: str, max_files:
         "run_id bigint, last_logged_at timestamp, "
         + ", ".join(f"done_{s} boolean, false_{s} bigint" for s in RUN_STAGE_ORDER))
     return Q.run_status_from_flags(log.snapshot(spark, flags_schema))
+
+
+def stream_comment_bursts(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+    """Bursts of comments per video, in whatever order the stored comments arrive.
+
+    The stream keeps counts per video, stretch of time and author; they are joined into bursts at the end."""
+    parts = burst_parts(table_stream(spark, root, "comments", COMMENTS, max_files))
+    log = ChangeLog(out_dir, PART_KEY)
+    run_to_end(parts.writeStream.outputMode("update").foreachBatch(log.write_batch), f"{out_dir}/checkpoint")
+    return bursts(log.snapshot(spark, StructType.fromDDL(
+        "video_id string, stretch timestamp, author_name string, first_at timestamp, last_at timestamp, comments bigint, negative bigint")))
