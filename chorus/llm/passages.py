@@ -7,13 +7,15 @@ one trigger. From this follow the two steps of the parse:
 
 1. Phrases are sorted by trigger and content. Of equal phrases only the first is an entry of the
    dictionary; all strings of the others are repeats. This settles highly repetitive text.
-2. Where a trigger has several entries, the suffixes of these entries are sorted by their first
-   ``length`` bytes, which shows the strings that they share and the first place of each.
+2. Where a trigger has several entries, these are brought together as text, each once, and the suffixes of
+   them all are sorted by their first ``length`` bytes, which shows the strings that they share and the
+   first place of each.
 
 As phrases overlap by ``length`` - 1 bytes, no suffix runs on into the next phrase, and the order of
-the parse itself is never needed. Sorting goes by hashes, as only equality and first places matter; those
-of strings have 96 bits, so that no two different strings are expected to meet in any corpus. Each task first settles repeats among its own rows, so that no trigger, phrase or string, however
-common, has more rows in a shuffle than there are batches.
+the parse itself is never needed: only equality and first places matter. So suffixes are sorted by hashes, and the bytes
+of those with one hash are compared. Each task first settles repeats among its own rows, so that no phrase, however
+common, has more rows in a shuffle than there are batches. Of the triggers with the most entries, strings
+take the place of phrases, so that they spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,9 +34,11 @@ LENGTH = 100
 TRIGGER = 32
 #: Starts of strings that are handled at once; a phrase that this cuts is settled by step 2.
 BLOCK = 1 << 18
+#: Triggers whose strings are dealt out one by one, at most, and the entries that such a trigger has at least.
+MOST_CROWDED, CROWDED = 1000, 2000
 
 _BYTE = np.random.default_rng(2017).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE, _SECOND_BASE = 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D
+_BASE = 0x5851F42D4C957F2D
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -46,14 +50,13 @@ def _powers(base: int, count: int) -> np.ndarray:
 class _Hashes:
     """Polynomial hashes of the substrings of one block."""
 
-    powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    powers = inverse = np.empty(0, np.uint64)
 
-    def __init__(self, block: np.ndarray, base: int = _BASE):
-        if base not in self.powers or len(self.powers[base][0]) <= len(block):
+    def __init__(self, block: np.ndarray):
+        if len(self.powers) <= len(block):
             size = max(4096, 2 * len(block))
-            self.powers[base] = _powers(base, size), _powers(pow(base, -1, 1 << 64), size)
-        powers, self.inverse = self.powers[base]
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[block] * powers[:len(block)])])
+            _Hashes.powers, _Hashes.inverse = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[block] * self.powers[:len(block)])])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         found = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
@@ -85,17 +88,6 @@ def phrases(text: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty((0, 4), np.uint64)
 
 
-def string_hashes(text: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Rows ``(hash, check, start)`` of the strings that start in the given ranges: 64 and 32 bits of hashes."""
-    raw, found = np.frombuffer(text, np.uint8), []
-    for a, b in zip(first.tolist(), last.tolist()):
-        at = np.arange(b - a + 1)
-        block = raw[a:b + LENGTH]
-        hashed, check = (_Hashes(block, base).of(at, at + LENGTH) for base in (_BASE, _SECOND_BASE))
-        found.append(np.stack([hashed.view(np.int64), (check >> np.uint64(32)).view(np.int64), at + a], axis=1))
-    return np.concatenate(found)
-
-
 def _new(*columns: np.ndarray) -> np.ndarray:
     """Whether each row of sorted columns differs from the one before."""
     differs = np.ones(len(columns[0]), bool)
@@ -141,8 +133,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         rows = rows[np.lexsort((rows[:, 4], rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
         kind = _settle(rows)
-        marks = rows[(kind == _SEVERAL) & _new(rows[:, 0])].copy()
+        at = np.flatnonzero(_new(rows[:, 0]))
+        several = kind[at] == _SEVERAL
+        marks = rows[at[several]].copy()
         marks[:, 1:] = 0
+        marks[:, 3] = np.add.reduceat(_new(rows[:, 0], rows[:, 1]), at, dtype=np.int64)[several]
         passing, passing_kind = _joined(rows[kind != _ENTRY], kind[kind != _ENTRY])
         rows = np.concatenate([rows[kind == _ENTRY], passing, marks])
         kind = np.concatenate([kind[kind == _ENTRY], passing_kind, np.full(len(marks), _MARK)])
@@ -178,17 +173,23 @@ def _settle(rows: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
 
 
 def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 1: repeats, and the entries of triggers that have several."""
+    """Step 1: repeats, the entries of triggers that have several, and triggers that have very many.
+
+    The latter are rows with the trigger as ``doc_id`` and the number of its entries as ``first``.
+    """
     for columns in _whole_groups(batches):
         rows, kind = np.column_stack(columns[:5]), columns[5]
-        entry = kind == _ENTRY
+        entry, mark = kind == _ENTRY, kind == _MARK
+        at = np.flatnonzero(_new(rows[:, 0]))
+        entries = np.add.reduceat(np.where(mark, rows[:, 3], entry), at)
+        crowded = entries >= CROWDED
         if entry.any():
             kind = kind.copy()
-            kind[entry] = _settle(rows[entry], rows[kind == _MARK, 0])
-        rows, kind = rows[(kind == _REPEAT) | (kind == _SEVERAL)], kind[(kind == _REPEAT) | (kind == _SEVERAL)]
-        last = rows[:, 3] + (rows[:, 4] & 0xFFFFFF)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows[:, 2], rows[:, 4] >> 24, rows[:, 3], last, kind == _REPEAT)],
-                                         ["doc_id", "tag", "first", "last", "repeat"])
+            kind[entry] = _settle(rows[entry], rows[mark, 0])
+        rows, kind, triggers = rows[(kind == _REPEAT) | (kind == _SEVERAL)], kind[(kind == _REPEAT) | (kind == _SEVERAL)], rows[at[crowded], 0]
+        last, none = rows[:, 3] + (rows[:, 4] & 0xFFFFFF), np.zeros(len(triggers), np.int64)
+        columns = zip((rows[:, 2], rows[:, 4] >> 24, rows[:, 3], last, kind), (triggers, none, entries[crowded], none, none + _MARK))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["doc_id", "tag", "first", "last", "kind"])
 
 
 def _spans(size: int, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,67 +207,109 @@ def _result(text: bytes, first: np.ndarray, last: np.ndarray) -> dict:
     return {"starts": starts.tolist(), "ends": ends.tolist(), "kept": kept}
 
 
-_PLACE = ["key", "mark", "tag", "doc_id", "first"]
+_PART = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int64()), ("first", pa.int64()), ("last", pa.int64()),
+                   ("text", pa.binary())])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of dictionary entries to compare, and the runs of starts that are settled.
+def _entries(crowded: np.ndarray):
+    """A task that cuts the dictionary's entries out of the texts, under the key by which they are compared.
 
-    ``key`` and ``mark`` are the two hashes of a string. Settled runs only pass through the shuffle, under a
-    key of their own; their ``mark`` is -1 less the number of further starts.
+    Settled runs only pass through the shuffle, without text and under a key of their own. Of triggers in
+    ``crowded``, each string has a row, and those that repeat an earlier one of the batch are settled.
     """
-    for batch in batches:
-        asked, size = [], 0
-        for doc_id, tag, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-            ranges = np.array([(r["first"], r["last"], r["repeat"]) for r in found], np.int64).reshape(-1, 3)
-            sure, open_ = ranges[ranges[:, 2] == 1], ranges[ranges[:, 2] == 0]
-            if len(sure):
-                yield _places(_settled(np.full(len(sure), tag), np.full(len(sure), doc_id), sure[:, 0], sure[:, 1]))
-            part = np.cumsum(open_[:, 1] - open_[:, 0] + 1) // BLOCK
-            for some in np.split(open_, np.flatnonzero(np.diff(part)) + 1) if len(open_) else []:
-                strings = string_hashes(text, some[:, 0], some[:, 1])
-                asked.append(np.column_stack([strings[:, :2], np.full(len(strings), tag), np.full(len(strings), doc_id), strings[:, 2]]))
-                size += len(strings)
-                if size >= 4 * BLOCK:
-                    yield _places(_own_repeats_settled(np.concatenate(asked)))
-                    asked, size = [], 0
-        if asked:
-            yield _places(_own_repeats_settled(np.concatenate(asked)))
-
-
-def _places(rows: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], _PLACE)
-
-
-def _settled(tag: np.ndarray, doc_id: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return np.column_stack([doc_id * 0x9E3779B1 + first, first - last - 1, tag, doc_id, first])
-
-
-def _own_repeats_settled(rows: np.ndarray) -> np.ndarray:
-    """Strings of one task with those settled that have an equal one before them there."""
-    rows = rows[np.lexsort((rows[:, 2], rows[:, 4], rows[:, 3], rows[:, 1], rows[:, 0]))]
-    new = _new(rows[:, 0], rows[:, 1])
-    heads = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    repeat = (rows[:, 2:] != heads[:, 2:]).any(axis=1)
-    again = rows[repeat]
-    if not len(again):
-        return rows
-    again = again[np.lexsort((again[:, 4], again[:, 2], again[:, 3]))]
-    starts = _new(again[:, 2], again[:, 3])
-    starts[1:] |= np.diff(again[:, 4]) != 1
-    heads = np.flatnonzero(starts)
-    _, _, tag, doc_id, first = again[heads].T
-    return np.concatenate([rows[~repeat], _settled(tag, doc_id, first, again[np.append(heads[1:], len(again)) - 1, 4])])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, single = [], []
+            for doc_id, tag, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+                ranges = np.array([(r["first"], r["last"]) for r in found if r["kind"] == _SEVERAL], np.int64).reshape(-1, 2)
+                rows += [_settled(doc_id, tag, r["first"], r["last"]) for r in found if r["kind"] == _REPEAT]
+                if not len(ranges):
+                    continue
+                ranges = ranges[np.argsort(ranges[:, 0])]
+                parts = phrases(text).view(np.int64)
+                within = np.searchsorted(ranges[:, 0], parts[:, 2], side="right") - 1
+                parts = parts[(within >= 0) & (parts[:, 2] <= ranges[within, 1])]
+                for trigger, one_by_one, (first, last) in zip(parts[:, 0].tolist(), np.isin(parts[:, 0], crowded), parts[:, 2:].tolist()):
+                    row = (trigger, doc_id, tag, first, last, text[first:last + LENGTH])
+                    (single if one_by_one else rows).append(row)
+            if single:
+                rows += _one_by_one(single)
+            columns = zip(*rows) if rows else [[]] * len(_PART)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PART)], schema=_PART)
+
+    return cut
+
+
+def _settled(doc_id: int, tag: int, first: int, last: int) -> tuple:
+    return hash((doc_id, first)), doc_id, tag, first, last, b""
+
+
+def _one_by_one(rows: list[tuple]) -> list[tuple]:
+    """A row for each string of the given phrases that is new to them; the others are settled."""
+    _, doc_id, tag, first, last, text = (np.array(c, object if i == 5 else np.int64) for i, c in enumerate(zip(*rows)))
+    strings, hashed, later = _compared(doc_id, tag, first, last, text)
+    out = [_settled(*run) for run in _runs(strings[later])]
+    for (doc_id, tag, start, number), key in zip(strings[~later].tolist(), hashed[~later].view(np.int64).tolist()):
+        at = start - int(first[number])
+        out.append((key, doc_id, tag, start, start, text[number][at:at + LENGTH]))
+    return out
+
+
+def _compared(doc_id: np.ndarray, tag: np.ndarray, first: np.ndarray, last: np.ndarray,
+              texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of the given phrases as ``(doc_id, tag, start, phrase)``, their hashes, and whether an equal one comes earlier."""
+    sizes = last - first + 1
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    within = np.arange(len(number)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    strings = np.column_stack([doc_id[number], tag[number], first[number] + within, number])
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    begins = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
+    at, hashed = begins[number] + within, np.empty(len(number), np.uint64)
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at // BLOCK)) + 1) if len(at) else []:
+        base = at[part[0]]
+        hashed[part] = _Hashes(raw[base:at[part[-1]] + LENGTH]).of(at[part] - base, at[part] - base + LENGTH)
+    order = np.lexsort((strings[:, 1], strings[:, 2], strings[:, 0], hashed))
+    new = _new(hashed[order])
+    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.zeros(len(order), bool)
+    follows = order != head
+    for some in np.array_split(np.flatnonzero(follows), follows.sum() // BLOCK + 1):
+        one, other = order[some], head[some]
+        equal = np.ones(len(some), bool)
+        for byte in range(LENGTH):
+            equal &= raw[at[one] + byte] == raw[at[other] + byte]
+        later[one[equal]] = (strings[one[equal], :3] != strings[other[equal], :3]).any(axis=1)
+        for place in one[~equal]:  # different strings with one hash
+            same = order[hashed[order] == hashed[place]]
+            text = bytes(raw[at[place]:at[place] + LENGTH])
+            earliest = next(i for i in same if bytes(raw[at[i]:at[i] + LENGTH]) == text)
+            later[place] = (strings[place, :3] != strings[earliest, :3]).any()
+    return strings, hashed, later
+
+
+def _runs(strings: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """``(doc_id, tag, first, last)`` of neighbouring strings."""
+    strings = strings[np.lexsort((strings[:, 2], strings[:, 1], strings[:, 0]))]
+    new = _new(strings[:, 0], strings[:, 1]) if len(strings) else np.empty(0, bool)
+    new[1:] |= np.diff(strings[:, 2]) > 1
+    heads = np.flatnonzero(new)
+    ends = np.append(heads[1:], len(strings)) - 1
+    return list(zip(*strings[heads, :3].T.tolist(), strings[ends, 2].tolist())) if len(heads) else []
+
+
+_RUN = ["doc_id", "tag", "first", "last"]
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 2: settled runs, and of strings sorted by hashes and place those that are not the first of their kind."""
-    for key, mark, tag, doc_id, first in _whole_groups(batches):
-        new = _new(key, mark)
-        head = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = (mark < 0) | (doc_id != doc_id[head]) | (first != first[head]) | (tag != tag[head])
-        last = first + np.where(mark < 0, -1 - mark, 0)
-        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc_id, tag, first, last)], ["doc_id", "tag", "first", "last"])
+    """Step 2: settled runs, and those of strings that are not the first of their kind."""
+    for _, *columns, texts in _whole_groups(batches):
+        settled = np.array([not text for text in texts])
+        yield pa.RecordBatch.from_arrays([pa.array(c[settled]) for c in columns], _RUN)
+        if not settled.all():
+            strings, _, later = _compared(*(c[~settled] for c in columns), texts[~settled])
+            runs = _runs(strings[later])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*runs) if runs else [[]] * 4)], _RUN)
 
 
 def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,13 +354,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     tag = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)) if repeated else F.lit(0).cast("long")
     rows = rows.select("doc_id", tag.alias("tag"), "text")
     parsed = rows.mapInArrow(_parse, ", ".join(f"{name} long" for name in _PHRASE))
-    found = parsed.repartition("key").sortWithinPartitions("key", "content", "doc_id", "first", "size_tag").mapInArrow(
-        _dictionary, "doc_id long, tag long, first long, last long, repeat boolean")
-    found = stored(found.distinct(), "passages-phrases").groupBy("doc_id", "tag").agg(
-        F.collect_list(F.struct("first", "last", "repeat")).alias("found"))
-    places = rows.join(found, ["doc_id", "tag"]).select("doc_id", "tag", "text", "found").mapInArrow(
-        _suffixes, ", ".join(f"{name} long" for name in _PLACE))
-    runs = places.repartition("key").sortWithinPartitions("key", "mark", "doc_id", "first", "tag").mapInArrow(
+    found = stored(parsed.repartition("key").sortWithinPartitions("key", "content", "doc_id", "first", "size_tag").mapInArrow(
+        _dictionary, "doc_id long, tag long, first long, last long, kind long").distinct(), "passages-phrases")
+    crowded = found.where(F.col("kind") == _MARK).orderBy(F.desc("first"), "doc_id").limit(MOST_CROWDED).collect()
+    crowded = np.array([row["doc_id"] for row in crowded], np.int64)
+    found = found.where(F.col("kind") != _MARK).groupBy("doc_id", "tag").agg(
+        F.collect_list(F.struct("first", "last", "kind")).alias("found"))
+    parts = rows.join(found, ["doc_id", "tag"]).select("doc_id", "tag", "text", "found").mapInArrow(
+        _entries(crowded), "key long, doc_id long, tag long, first long, last long, text binary")
+    runs = parts.repartition("key").sortWithinPartitions("key").mapInArrow(
         _later, "doc_id long, tag long, first long, last long")
     runs = runs.repartition("doc_id", "tag").sortWithinPartitions("doc_id", "tag", "first").mapInArrow(
         _joined_runs, "doc_id long, tag long, first long, last long")

@@ -217,7 +217,8 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = piece_encoder(sent.value).library.decode
         for batch in batches:
-            texts = [decode(ids.as_py() if ids.is_valid else []) for ids in batch.column(1)]
+            ids, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            texts = [decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(

@@ -140,6 +140,27 @@ def test_repeated_passages_equal_those_of_every_string(docs, rows, empty):
     assert passages.removal_digests(empty).count() == 0
 
 
+@pytest.mark.parametrize("collide", [False, True])
+def test_strings_of_crowded_triggers_are_compared_one_by_one(spark, rows, monkeypatch, collide):
+    line = "this line of well over one hundred bytes is made up for the test and stands in every document, between words of its own "
+    texts = [(i, f"{i * 7919:x} " * (i % 5 + 3) + line + f"{i * 104729:x} " * 9) for i in range(40)]
+    if collide:  # every string gets one of a few hashes, so that bytes must tell them apart
+        real = passages._Hashes.of
+        monkeypatch.setattr(passages._Hashes, "of", lambda self, a, b: real(self, a, b) % np.uint64(50))
+    parts = [(1, i, 0, first, first + 20, t.encode()[first:first + 120]) for i, t in texts for first in range(0, len(t) - 120, 21)]
+    columns = [np.array(c, object if n == 4 else np.int64) for n, c in enumerate(zip(*(p[1:] for p in parts)))]
+    strings, _, later = passages._compared(*columns)
+    seen, want = set(), []
+    for doc_id, _, start, _ in strings.tolist():
+        text = texts[doc_id][1][start:start + 100]
+        want.append(text in seen)
+        seen.add(text)
+    assert later.tolist() == want and any(want)
+    single = passages._one_by_one(parts)
+    assert sum(last - first + 1 for *_, first, last, text in single if not text) == sum(want)
+    assert all(text == texts[i][1][first:first + 100].encode() for _, i, _, first, _, text in single if text)
+
+
 def test_fingerprints_meet_the_next_document(docs, rows, empty):
     sketch = sketches.Sketcher().sketch
     found = {r.doc_id: r for r in sketches.compare_with_following(docs).collect()}
