@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.text import clean_text, strip_ws
@@ -198,6 +198,32 @@ def run_flag_aggregates() -> list[Column]:
     return aggs
 
 
+def stage_times(run_stages: DataFrame) -> DataFrame:
+    """Per run and time of its log: the latest stage named there (its place in the order) and which stages were done.
+
+    Lines that name no stage of a run are left out. Usable in batch and streaming aggregations."""
+    logs = normalised_stage_log(run_stages).where(F.col("stage").isin(*RUN_STAGE_ORDER) & F.col("logged_at").isNotNull())
+    place = F.array_position(F.array(*map(F.lit, RUN_STAGE_ORDER)), F.col("stage"))
+    return logs.groupBy("run_id", "logged_at").agg(F.max(place).alias("last_place"), *[
+        F.max(F.coalesce((F.col("stage") == s) & F.col("ok"), F.lit(False))).alias(f"done_{s}") for s in RUN_STAGE_ORDER])
+
+
+def stalled_runs(times: DataFrame, minutes: int = 30) -> DataFrame:
+    """Silences of incomplete runs longer than ``minutes``: ``run_id, stalled_at, last_stage, stages_done``.
+
+    ``times`` are rows of ``stage_times``. After a run's last line, time goes on only as far as other runs' lines tell.
+    """
+    latest = times.agg(F.max("logged_at").alias("_latest"))
+    in_order = Window.partitionBy("run_id").orderBy("logged_at")
+    done = sum((F.max(f"done_{s}").over(in_order).cast("int") for s in RUN_STAGE_ORDER), F.lit(0))
+    rows = times.select("run_id", "logged_at", "last_place", done.alias("stages_done"), F.lead("logged_at").over(in_order).alias("_next"))
+    rows = rows.join(F.broadcast(latest))  # one row
+    silent = F.coalesce("_next", "_latest") > F.col("logged_at") + F.make_dt_interval(mins=F.lit(minutes))
+    return rows.where(silent & (F.col("stages_done") < len(RUN_STAGE_ORDER))).select(
+        "run_id", F.col("logged_at").alias("stalled_at"),
+        F.element_at(F.array(*map(F.lit, RUN_STAGE_ORDER)), F.col("last_place").cast("int")).alias("last_stage"), "stages_done")
+
+
 def run_status_from_flags(flags: DataFrame) -> DataFrame:
     """Stages done, status (complete, failed, stopped), restarts and last log time per run."""
     done = _stages_done()

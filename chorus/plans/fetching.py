@@ -1,4 +1,4 @@
-"""Fetching all that runs need from their channel inputs alone, with landed pages as the service.
+"""Fetching all that runs need from their channel inputs alone, from a service or with landed pages in its place.
 
 Each request follows from earlier answers: handles are searched, channels found or given are asked for,
 then the uploads each channel names, then the comments of the videos listed. The answers to each kind of
@@ -17,6 +17,7 @@ from chorus.operators import ingest as I
 from chorus.operators import paging as G
 from chorus.schemas import CHANNEL_BODY, PAGES, SEARCH_BODY
 from chorus.sources import pages as P
+from chorus.sources.fetch import fetch_pages
 from chorus.sources.store import Store
 
 _NO_CAP = 1 << 62
@@ -60,3 +61,30 @@ def fetch_from_inputs(store: Store, requests: DataFrame, search: DataFrame, chan
     videos = I.kept_playlist_items(listed, n_videos).select("run_id", F.col("video_id").alias("request_id"))
     comments, _ = _ask(store, "comment", videos, comment, P.parse_comment_pages(comment), max_comments)
     return reduce(DataFrame.unionByName, [searches, channels, playlists, comments])
+
+
+def fetch_to_folder(requests: DataFrame, transport, folder: str, n_videos: int = 10, max_comments: int = 500,
+                    parallelism: int = 8) -> None:
+    """Ask a service for all that the runs in ``requests`` need, and land the answers in a new ``folder``.
+
+    ``requests`` is a table of channel inputs and ``transport`` performs one request (see ``fetch_pages``). The
+    folder then holds ``channel_requests`` and the four page tables, and ``run_pipeline`` can take it as its root.
+    Each kind of page is written before the next is asked for, so no request is made twice. Channels are
+    asked for once per run, and comments only of the videos that a run selects.
+    """
+    spark = requests.sparkSession
+
+    def land(source: str, asked: DataFrame, cap: int) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{source}_pages.parquet"
+        asked = asked.where("request_id is not null").distinct()
+        fetch_pages(asked, source, transport, cap, parallelism).write.parquet(path)
+        return spark.read.schema(PAGES).parquet(path)
+
+    path = f"{folder.rstrip('/')}/channel_requests.parquet"
+    requests.write.parquet(path)
+    requests = spark.read.schema(requests.schema).parquet(path)
+    found = land("search", I.parse_channel_inputs(requests).select("run_id", F.col("handle").alias("request_id")), 1)
+    named = land("channel", I.resolve_channel_inputs(requests, found).select("run_id", F.col("channel_id").alias("request_id")), 1)
+    uploads = P.channel_items(named).where("has_items").select("run_id", F.col("uploads_playlist_id").alias("request_id"))
+    listed = land("playlist", uploads, n_videos)
+    land("comment", I.selected_videos(listed, named, n_videos).select("run_id", F.col("video_id").alias("request_id")), max_comments)

@@ -610,6 +610,11 @@ def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
     return SM.stream_run_monitor(spark, root, job_dir(spark, "stream_run_monitor"))
 
 
+def stream_stalled_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming monitor: runs that fell silent before they were complete, each silence reported once."""
+    return SM.stream_stalled_runs(spark, root, job_dir(spark, "stream_stalled_runs"))
+
+
 def video_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Comment, author and like statistics per stored video."""
     t = Tables(spark, root)

@@ -17,6 +17,7 @@ from chorus.operators import quality as Q
 from chorus.operators.bursts import PART_KEY, burst_parts, bursts
 from chorus.schemas import COMMENT_BODY, COMMENTS, PAGE_SOURCES, PAGES, RUN_STAGE_ORDER, RUN_STAGES
 from chorus.sources.pages import item_count
+from chorus.sources.store import Store
 from chorus.streaming.common import ChangeLog, row_key, run_to_end, table_stream
 
 
@@ -73,6 +74,23 @@ def stream_run_monitor(spark: SparkSession, root: str, out_dir: str, max_files:
     return Q.run_status_from_flags(log.snapshot(spark, flags_schema))
 
 
+def stream_stalled_runs(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+    """Runs that fell silent before they were complete, each silence once.
+
+    Call it again as the log grows: it goes on from its checkpoint, and every call writes the alerts that are new
+    to ``<out_dir>/alerts/new_alerts``. Lines may come late or twice; a silence that a late line fills is no longer returned."""
+    log = ChangeLog(out_dir, ["run_id", "logged_at"])
+    times = Q.stage_times(table_stream(spark, root, "run_stages", RUN_STAGES, max_files))
+    run_to_end(times.writeStream.outputMode("update").foreachBatch(log.write_batch), f"{out_dir}/checkpoint")
+    stalls = Q.stalled_runs(log.snapshot(spark, StructType.fromDDL(
+        "run_id bigint, logged_at timestamp, last_place bigint, " + ", ".join(f"done_{s} boolean" for s in RUN_STAGE_ORDER))))
+    store = Store(spark, f"{out_dir}/alerts")
+    current = store.write("stalls", stalls)
+    new = current.join(store.read("sent", current.schema), ["run_id", "stalled_at"], "left_anti").select(current.columns)
+    store.merge("sent", store.write("new_alerts", new), ["run_id", "stalled_at"], 1)
+    return current
+
+
 def stream_comment_bursts(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Bursts of comments per video, in whatever order the stored comments arrive.
 
