@@ -87,10 +87,10 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> FactorisationMachine:
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> FactorisationMachine | None:
     """Fit on ``labels.quality`` of up to ``most`` documents, taken by a hash of their id.
 
-    Held-out documents and rows without a label are not used.
+    Held-out documents and rows without a label are not used. None if there is nothing to fit on.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
@@ -99,13 +99,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -
     rows = docs.select("doc_id", whole().alias("text")).join(F.broadcast(chosen), "doc_id").select(
         "quality", vector("text").alias("x")).toPandas()
     if rows.empty:
-        raise ValueError("no labelled documents to fit on")
+        return None
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
     return FactorisationMachine().fit(x, rows["quality"].to_numpy(np.float32))
 
 
-def quality_score(model: FactorisationMachine, text: str = "text") -> Column:
-    """The probability that a text is of good quality; null is read as empty."""
+def quality_score(model: FactorisationMachine | None, text: str = "text") -> Column:
+    """The probability that a text is of good quality; null is read as empty.
+
+    Without a model nothing speaks against any text, and all score 1.
+    """
+    if model is None:
+        return F.lit(1.0)
 
     def of_texts(texts: pd.Series) -> pd.Series:
         parts = [texts[a:a + 512] for a in range(0, len(texts), 512)]

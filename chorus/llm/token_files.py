@@ -84,7 +84,8 @@ class DirectCodes:
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Encode every text of ``docs`` and write the ids to the folder ``path`` in ascending ``doc_id`` order.
 
-    An end id follows each document. Null texts are empty; ``tokenizer`` is a tokenizer file.
+    An end id follows each document. Null texts are empty; rows with one ``doc_id`` are ordered by their text, and
+    those without an id come first; an empty table gives an empty file. ``tokenizer`` is a tokenizer file.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer))
@@ -114,7 +115,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
 
     columns = "part int, start long, doc_ids array<long>, lengths array<long>, " \
               "levels array<struct<chunks: binary, more: binary, ranks: binary>>"
-    ordered = encoder_input(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = encoder_input(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(segments, columns).write.parquet(path)
 
 
@@ -146,3 +147,35 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     parts = stored(totals.select("part", before.alias("before")), "token-parts")
     return rows.join(parts, "part").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def look_up(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
+    """``doc_id, place, token`` for a table of single places (from 0) in documents of the token file ``path``.
+
+    Each token is read by direct access; no segment is decoded. Places that do not exist are left out, and a
+    place of an id that several documents have gives a token of each.
+    """
+    ship_package(spark)
+
+    def begins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, start, doc_ids, lengths in zip(*(c.to_pylist() for c in batch.columns)):
+                ends = np.cumsum(lengths)
+                size = len(doc_ids)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part] * size, pa.int32()), pa.array([start] * size, pa.int64()), pa.array(doc_ids, pa.int64()),
+                     pa.array(ends - lengths), pa.array(lengths, pa.int64())], ["part", "start", "doc_id", "begin", "length"])
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for levels, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
+                codes = DirectCodes(levels.as_py())
+                rows = [(w["doc_id"], w["place"], codes[w["begin"] + w["place"]]) for w in wanted]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "place", "token"])
+
+    segments = spark.read.parquet(path)
+    documents = segments.select("part", "start", "doc_ids", "lengths").mapInArrow(
+        begins, "part int, start long, doc_id long, begin long, length long")
+    wanted = places.select("doc_id", "place").distinct().join(documents, "doc_id").where("place >= 0 and place < length").groupBy(
+        "part", "start").agg(F.collect_list(F.struct("doc_id", "place", "begin")).alias("wanted"))
+    return segments.join(wanted, ["part", "start"]).select("levels", "wanted").mapInArrow(tokens, "doc_id long, place long, token long")

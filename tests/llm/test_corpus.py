@@ -281,6 +281,10 @@ def test_token_files_give_back_every_id(spark, docs, rows, empty):
         ids = np.array([*library.encode(dict(rows)[row.doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
         assert tuple(row)[1:] == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
+    wanted = [(i, place) for i in (7, 11, 12, 40) for place in (0, 1, 5, 1000, 10**6)]
+    found = {(r.doc_id, r.place): r.token for r in token_files.look_up(spark, path, spark.createDataFrame(wanted, "doc_id long, place long")).collect()}
+    encoded = {i: [*library.encode(dict(rows)[i] or "", add_special_tokens=False).ids, 0] for i, _ in wanted}
+    assert found == {(i, place): encoded[i][place] for i, place in wanted if place < len(encoded[i])}
     ids = [0, 255, 256, 70_000, 2**32 - 1, 5] * 300
     codes = token_files.DirectCodes.of(np.array(ids))
     assert [codes[i] for i in range(len(codes))] == ids == codes.to_numpy().tolist()
@@ -314,6 +318,21 @@ def test_quality_is_learned_from_rows_that_are_not_held_out(spark):
     assert len(found) == 402 and found.score.between(0, 1).all() and (held.predicted == held.quality).all()
 
 
+def test_without_labels_every_text_is_good(spark, docs, empty, rows):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.score for r in quality.score_documents(docs, none).collect()} == {1.0}
+    assert quality.keep_good(docs, none).count() == len(rows)
+    assert quality.score_documents(empty, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).count() == 0
+
+
+def test_pair_sums_equal_a_double_loop():
+    draw = np.random.default_rng(1)
+    model, x = quality.FactorisationMachine(rank=3), draw.normal(size=(5, 7)).astype(np.float32)
+    model.bias, model.weights, model.pairs = np.zeros(1), draw.normal(size=7), draw.normal(size=(7, 3))
+    want = [sum(model.weights * row) + sum(model.pairs[i] @ model.pairs[j] * row[i] * row[j] for i in range(7) for j in range(i)) for row in x]
+    assert np.allclose(model._raw(x)[0], want, atol=1e-4)
+
+
 def test_preferences_share_the_longest_prefix(spark):
     schema = "conv_id long, turn int, role string, text string"  # the turns are made up for this test
     chosen = [(1, 0, "user", "q"), (1, 1, "assistant", "good"), (1, 1, "assistant", "good"), (2, 0, "user", None), (3, 0, "user", "a")]
