@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from chorus.session import ship_package
 MARK = "▁"
 #: Ids that are passed on at once.
 BATCH_IDS = 1 << 18
+#: Parts of texts that one worker keeps.
+MOST_PARTS = 500_000
 
 
 class CharacterMap:
@@ -153,7 +156,7 @@ class PieceEncoder:
         if not text:
             return np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
         if self.has_parts and MARK not in text:  # nothing is replaced, so that pieces and text run side by side
-            ids = np.frombuffer(b"".join(self._parts.of(text)), np.uint32)
+            ids = np.frombuffer(b"".join(self._parts.of(text, MOST_PARTS)), np.uint32)
             ends = np.cumsum(self._source_sizes[ids]) - 1  # the first space is the model's own
             return ids, np.concatenate([[0], ends[:-1]]), ends
         normalised, starts, ends = self.normaliser.normalise(text)
@@ -182,16 +185,10 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), pa.int32()))
 
 
-def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, ids, starts, ends`` of every row of ``docs``: its pieces and their byte spans in the text.
-
-    The end id closes each text, with an empty span. Null texts are empty; repeated rows are encoded like
-    any other; other columns of ``docs`` are not looked at. ``model`` is a model file.
-    """
-    ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(model_bytes(model))
+def _encoded(sent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that turns ``doc_id, text`` into ``doc_id, ids, starts, ends``."""
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(sent.value)
         for batch in batches:
             rows, first, held = [], 0, 0
@@ -205,29 +202,50 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
                                                      ["doc_id", "ids", "starts", "ends"])
                     rows, first, held = [], number, 0
 
-    return docs.select("doc_id", whole().alias("text")).mapInArrow(
-        encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, starts array<int>, ends array<int>")
+    return encode
 
 
-def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, ids, text`` for a table with ``doc_id, ids``: the texts that the model makes of the ids."""
-    ship_package(encoded.sparkSession)
-    sent = encoded.sparkSession.sparkContext.broadcast(model_bytes(model))
+def _decoded(sent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that turns ``doc_id, ids`` and any further columns into ``doc_id, ids, text``."""
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = piece_encoder(sent.value).library.decode
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = piece_encoder(sent.value).library
         for batch in batches:
             ids, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
-            texts = [decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            texts = [library.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return decode
+
+
+def _sent(rows: DataFrame, model: str | None) -> Broadcast:
+    ship_package(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(model_bytes(model))
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decoded, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+
+def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id, ids, starts, ends`` of every row of ``docs``: its pieces and their byte spans in the text.
+
+    The end id closes each text, with an empty span. Null texts are empty; repeated rows are encoded like
+    any other; other columns of ``docs`` are not looked at. ``model`` is a model file.
+    """
+    return docs.select(F.col("doc_id").cast("long"), whole().alias("text")).mapInArrow(
+        _encoded(_sent(docs, model)), "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+
+
+def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id, ids, text`` for a table with ``doc_id, ids``: the texts that the model makes of the ids."""
+    return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
+        _decoded(_sent(encoded, model)), "doc_id long, ids array<int>, text string")
 
 
 def round_trip_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded and decoded again."""
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded and decoded again, by one worker."""
+    sent = _sent(docs, model)
+    encode, decode = _encoded(sent), _decoded(sent)
+    rows = docs.select(F.col("doc_id").cast("long"), whole().alias("text")).mapInArrow(
+        lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, text string")
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode_documents(encode_documents(docs, model), model).select(
+    return rows.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

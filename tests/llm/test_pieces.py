@@ -77,3 +77,5 @@ def test_documents_come_back_whole(spark, model):
         want = (i, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), library.decode(ids))))
         assert tuple(rows[i]) == want
     assert pieces.round_trip_digests(docs.where("false")).count() == 0
+    again = {r.doc_id: r.text for r in pieces.decode_documents(pieces.encode_documents(docs)).collect()}
+    assert all(again[i] == library.decode(library.encode(text or "")) for i, text in enumerate(texts))
