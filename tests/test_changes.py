@@ -1,3 +1,5 @@
+import uuid
+
 from pyspark.sql import functions as F
 
 from chorus.operators import changes as K
@@ -72,7 +74,7 @@ def test_summaries_kept_by_differences_equal_full_ones(spark):
 
 def test_a_stored_history_is_only_added_to(spark):
     root = table_root("sf0.001")
-    spark.conf.set("chorus.run.id", "history-test")
+    spark.conf.set("chorus.run.id", uuid.uuid4().hex)
     try:
         first, again = (jobs.video_summary_history(spark, root) for _ in range(2))
         feeds = [jobs.comment_changes(spark, root).count() for _ in range(2)]

@@ -4,6 +4,7 @@ All ids, names and texts are made up.
 """
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ REQUESTS = "request_id bigint, run_id bigint, channel_input string, requested_at
 @pytest.fixture
 def named_run(spark, request):
     """A session whose outputs go to one folder for the whole test."""
-    spark.conf.set("chorus.run.id", request.node.name)
+    spark.conf.set("chorus.run.id", f"{request.node.name}-{uuid.uuid4().hex}")
     yield
     spark.conf.unset("chorus.run.id")
 
