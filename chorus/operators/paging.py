@@ -28,15 +28,14 @@ def _walk(headers: Column, cap: int) -> Column:
                      F.lit(None).cast("string").alias("reason"))
 
     def visit(state: Column, page: Column) -> Column:
-        lost = page["page_no"].isNull() | F.array_contains(state["answers"]["page_no"], page["page_no"])
+        answer = F.struct(*[page[name].alias(name) for name in ("page_no", "fetched_at", "page_hash")])
+        lost = page["page_no"].isNull() | F.array_contains(state["answers"], answer)
         items = state["items"] + F.when(lost | page["failed"], 0).otherwise(page["n_items"])
         reason = (F.when(lost, "missing").when(page["failed"], "error").when(items >= cap, "cap")
                   .when(page["next_token"].isNull(), "end"))
         return F.struct((state["followed"] + F.when(lost, 0).otherwise(1)).alias("followed"),
                         F.least(items, F.lit(cap)).cast("bigint").alias("items"), page["next_token"].alias("token"),
-                        F.when(lost, state["answers"]).otherwise(F.array_append(state["answers"], F.struct(
-                            page["page_no"].alias("page_no"), page["fetched_at"].alias("fetched_at"),
-                            page["page_hash"].alias("page_hash")))).alias("answers"),
+                        F.when(lost, state["answers"]).otherwise(F.array_append(state["answers"], answer)).alias("answers"),
                         reason.alias("reason"))
 
     def step(state: Column, _: Column) -> Column:

@@ -13,16 +13,16 @@ h AS (
                  FROM h WHERE page_no = 0 AND page_token IS NULL) WHERE r2 = 1
 ), walk AS (
   SELECT run_id, request_id, 1 AS pages, CASE WHEN failed THEN 0 ELSE least(n_items, 500) END AS items,
-         [page_no] AS visited, next_token,
+         [page_token] AS visited, next_token,
          CASE WHEN failed THEN 'error' WHEN n_items >= 500 THEN 'cap' WHEN next_token IS NULL THEN 'end' END AS reason
   FROM start
   UNION ALL
   SELECT w.run_id, w.request_id,
-         CASE WHEN k.page_no IS NULL OR list_contains(w.visited, k.page_no) THEN w.pages ELSE w.pages + 1 END,
-         CASE WHEN k.page_no IS NULL OR list_contains(w.visited, k.page_no) OR k.failed THEN w.items
+         CASE WHEN k.page_no IS NULL OR list_contains(w.visited, k.page_token) THEN w.pages ELSE w.pages + 1 END,
+         CASE WHEN k.page_no IS NULL OR list_contains(w.visited, k.page_token) OR k.failed THEN w.items
               ELSE least(w.items + k.n_items, 500) END,
-         list_append(w.visited, k.page_no), k.next_token,
-         CASE WHEN k.page_no IS NULL OR list_contains(w.visited, k.page_no) THEN 'missing'
+         list_append(w.visited, k.page_token), k.next_token,
+         CASE WHEN k.page_no IS NULL OR list_contains(w.visited, k.page_token) THEN 'missing'
               WHEN k.failed THEN 'error' WHEN w.items + k.n_items >= 500 THEN 'cap'
               WHEN k.next_token IS NULL THEN 'end' END
   FROM walk w LEFT JOIN pick k ON k.run_id = w.run_id AND k.request_id = w.request_id AND k.page_token = w.next_token

@@ -20,7 +20,7 @@ def brute_force_walks(rows, cap):
         cur, visited, followed, items = starts[0], set(), 0, 0
         while True:
             followed += 1
-            visited.add(cur[1])
+            visited.add(cur)
             if cur[4] is not None:
                 out[key] = (followed, items, "error")
                 break
@@ -33,7 +33,7 @@ def brute_force_walks(rows, cap):
                 out[key] = (followed, items, "end")
                 break
             cands = sorted([p for p in pages if p[2] == nxt_token], key=lambda p: (p[6], p[1], _next(p) or ""))
-            if not cands or cands[0][1] in visited:
+            if not cands or cands[0] in visited:
                 out[key] = (followed, items, "missing")
                 break
             cur = cands[0]
@@ -64,11 +64,13 @@ def test_replay_end_cap_error_missing(spark):
         page("caps", 2, comment_body(two), token="b"),
         page("fails", 0, comment_body(two, "a")), page("fails", 1, error="HttpError 500", token="a"),
         page("gap", 0, comment_body(two, "zz")), page("gap", 1, comment_body(two), token="a"),
+        page("renumbered", 0, comment_body(two, "a")), page("renumbered", 0, comment_body(two), token="a"),
+        page("loops", 0, comment_body([], "a")), page("loops", 1, comment_body([], "a"), token="a"),
         page("nostart", 1, comment_body(two), token="a"),
     ]
     got = _as_dict(paging.replay_comment_paging(pages_df(spark, rows), max_comments=5))
     assert got == {(1, "ends"): (2, 4, "end"), (1, "caps"): (3, 5, "cap"), (1, "fails"): (2, 2, "error"),
-                   (1, "gap"): (1, 2, "missing")}
+                   (1, "gap"): (1, 2, "missing"), (1, "renumbered"): (2, 4, "end"), (1, "loops"): (2, 0, "missing")}
     assert got == brute_force_walks(rows, 5)
 
 
