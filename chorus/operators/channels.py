@@ -114,9 +114,10 @@ def top_liked_comments(comments: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _valid_lengths(comments: DataFrame, videos: DataFrame) -> DataFrame:
-    j = _valid_with_channel(comments, videos, ["comment_text"])
     text = clean_text("comment_text")
-    return j.select("channel_id", char_length(text).alias("len"), word_count(text).alias("words"))
+    # Measured before the join, so that no shuffle carries texts.
+    measured = comments.select("video_id", "is_valid", char_length(text).alias("len"), word_count(text).alias("words"))
+    return _valid_with_channel(measured, videos, ["len", "words"])
 
 
 def comment_length_profile(comments: DataFrame, videos: DataFrame) -> DataFrame:
