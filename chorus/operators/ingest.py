@@ -120,7 +120,12 @@ def ingest_comments(stored: DataFrame, batch: DataFrame, scores: DataFrame | Non
 
 def comment_fetch_errors(comment_pages: DataFrame) -> DataFrame:
     """One row per failed comment fetch (run, video): reason, failed page and items discarded."""
-    parsed = comment_pages_parsed(comment_pages)
+    return failed_fetches(comment_pages_parsed(comment_pages), "missing comment id").withColumnRenamed("request_id", "video_id")
+
+
+def failed_fetches(parsed: DataFrame, missing_id: str) -> DataFrame:
+    """``run_id, request_id, reason, failed_page, items_discarded`` of fetches with a failed page or an item
+    without id, for which ``missing_id`` is the reason."""
     g = parsed.groupBy("run_id", "request_id").agg(
         F.min(F.when(F.col("error").isNotNull(), F.struct("page_no", "error"))).alias("_err"),
         F.min(F.when(F.col("error").isNull() & F.col("missing_id"), F.col("page_no"))).alias("_miss"),
@@ -128,8 +133,7 @@ def comment_fetch_errors(comment_pages: DataFrame) -> DataFrame:
     )
     failed = g.where(F.col("_err").isNotNull() | F.col("_miss").isNotNull())
     return failed.select(
-        "run_id", F.col("request_id").alias("video_id"),
-        F.coalesce(F.col("_err.error"), F.lit("missing comment id")).alias("reason"),
+        "run_id", "request_id", F.coalesce(F.col("_err.error"), F.lit(missing_id)).alias("reason"),
         F.coalesce(F.col("_err.page_no"), F.col("_miss")).cast("int").alias("failed_page"),
         F.col("items_discarded").cast("bigint"),
     )

@@ -19,15 +19,18 @@ from chorus.operators import language, periods, reach
 from chorus.operators import changes as K
 from chorus.operators import channels as C
 from chorus.operators import history as H
+from chorus.operators import deletions as D
 from chorus.operators import ingest as I
 from chorus.operators import paging as G
 from chorus.operators import quality as Q
+from chorus.operators import replies as Y
 from chorus.operators import scoring as R
 from chorus.operators import summaries as S
 from chorus.operators import terms as W
 from chorus.operators.bursts import burst_parts, bursts
+from chorus.operators.campaigns import near_copy_campaigns as find_campaigns
 from chorus.operators.language import LanguageModel
-from chorus.operators.upsert import last_write_wins
+from chorus.operators.upsert import last_write_wins, upsert
 from chorus.plans import pipeline
 from chorus.plans.fetching import fetch_from_inputs
 from chorus.schemas import COMMENT_CHANGES, COMMENTS, PAGE_SOURCES
@@ -523,6 +526,75 @@ def clear_scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("comment_id", "video_id", "reason", "old_label", "sentiment_label", "sentiment_score")
 
 
+# -- replies -------------------------------------------------------------------------------
+
+def _merge_replies(t: Tables, store: Store, comment_videos: DataFrame) -> DataFrame:
+    """Merge the landed replies, scored, into the store; discarded threads go to the errors table."""
+    store.write("ingest_errors", Y.reply_fetch_errors(t.reply_pages))
+    batch = store.write("reply_batch", Y.reply_rows(Y.reply_batch(t.reply_pages), comment_videos, _scorer(t)))
+    return store.merge("replies", batch, "reply_id")
+
+
+def _comments_and_replies(t: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored comments and replies after the landed pages of both were merged and scored."""
+    batch = store.write("comment_batch", I.comment_batch(t.comment_pages, MAX_COMMENTS))
+    rows = store.write("scored_comments", I.store_rows(batch, R.score_comments(batch, _scorer(t))))
+    comments = store.merge("comments", rows, "comment_id")
+    return comments, _merge_replies(t, store, comments)
+
+
+def ingest_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and score the landed replies and merge them into a table of their own."""
+    t = Tables(spark, root)
+    columns = ["comment_id", "video_id"]
+    landed = I.comment_batch(t.comment_pages, MAX_COMMENTS).select(*columns)
+    store = run_store(spark, root, "ingest_replies")
+    videos = upsert(t.comments.select(*columns), store.write("comment_videos", landed), "comment_id")
+    return _merge_replies(t, store, videos)
+
+
+def reply_sentiment_by_video(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, the sentiment of its replies next to that of its comments, and how many threads disagree."""
+    comments, replies = _comments_and_replies(Tables(spark, root), run_store(spark, root, "reply_sentiment_by_video"))
+    return Y.reply_sentiment_by_video(replies, comments)
+
+
+def near_copy_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Texts that several authors posted with small changes, in stored comments and landed replies."""
+    t = Tables(spark, root)
+    comments = t.comments.select(F.lit("comment").alias("source"), F.col("comment_id").alias("text_id"), "author_name",
+                                 F.col("comment_text").alias("text"))
+    replies = Y.reply_batch(t.reply_pages).select(F.lit("reply").alias("source"), F.col("reply_id").alias("text_id"), "author_name",
+                                                  F.col("reply_text").alias("text"))
+    return find_campaigns(comments.unionByName(replies))
+
+
+def purge_deleted_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Remove stored comments and replies that a later complete fetch no longer holds, and renew the summary.
+
+    The ids that go are logged in the table ``deleted_rows`` first, without their texts."""
+    t = Tables(spark, root)
+    store = run_store(spark, root, "purge_deleted_comments")
+    comments, replies = _comments_and_replies(t, store)
+    parts = (
+        ("comment", comments, "video_id", P.parse_comment_pages(t.comment_pages), lambda x: x["snippet"]["topLevelComment"]["id"]),
+        ("reply", replies, "comment_id", P.parse_reply_pages(t.reply_pages), lambda x: x["id"]),
+    )
+    judged, counts = [], []
+    for source, stored, request, parsed, item_id in parts:
+        decided = store.write(f"deciding_{source}_fetches", D.deciding_fetches(parsed))
+        rows = stored.select(F.col(f"{source}_id").alias("id"), F.col(request).alias("request_id"), "published_at")
+        rows = store.write(f"judged_{source}_rows", D.judged_rows(rows, parsed, item_id, decided))
+        judged.append(rows.where("deleted").select(F.lit(source).alias("source"), "id", "request_id", "run_id"))
+        counts.append(D.deletion_counts(rows, decided).select(F.lit(source).alias("source"), "*"))
+    gone = store.write("deleted_rows", judged[0].unionByName(judged[1]))
+    for source, stored, *_ in parts:
+        ids = gone.where(F.col("source") == source).select(F.col("id").alias(f"{source}_id"))
+        store.write("comments" if source == "comment" else "replies", stored.join(ids, f"{source}_id", "left_anti"))
+    store.write("sentiment_summary", S.video_summary(store.read("comments"), t.videos))
+    return counts[0].unionByName(counts[1])
+
+
 # -- end-to-end runs and exports -----------------------------------------------------------
 
 def channel_sentiment_run(spark: SparkSession, root: str) -> DataFrame:

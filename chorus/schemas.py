@@ -49,6 +49,11 @@ CHANNEL_SUMMARY = _flat(
     "neu_count bigint, pos_pct double, neg_pct double, neu_pct double"
 )
 
+REPLIES = _flat(
+    "reply_id string, comment_id string, video_id string, author_name string, reply_text string, "
+    "like_count bigint, published_at timestamp, sentiment_label string, sentiment_score double, is_valid int"
+)
+
 CHANNEL_REQUESTS = _flat(
     "request_id bigint, run_id bigint, channel_input string, requested_at timestamp"
 )
@@ -87,6 +92,8 @@ TABLE_SCHEMAS = {
     "channel_pages": PAGES,
     "playlist_pages": PAGES,
     "comment_pages": PAGES,
+    "reply_pages": PAGES,
+    "replies": REPLIES,
     "ingest_errors": ERRORS,
     "comment_changes": COMMENT_CHANGES,
     "video_summary_history": SUMMARY_HISTORY,
@@ -120,5 +127,10 @@ COMMENT_BODY = (
     "likeCount:bigint, publishedAt:string>>>>>"
 )
 
+REPLY_BODY = (
+    "nextPageToken string, items array<struct<id:string, snippet:struct<authorDisplayName:string, "
+    "textDisplay:string, likeCount:bigint, publishedAt:string>>>"
+)
+
 # The six stages a run logs, in order.
 RUN_STAGE_ORDER = ("resolve_input", "fetch_videos", "fetch_comments", "store", "score", "report")

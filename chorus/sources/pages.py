@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.inputs import video_url
 from chorus.functions.text import clean_text
-from chorus.schemas import CHANNEL_BODY, COMMENT_BODY, PAGES, PLAYLIST_BODY, SEARCH_BODY
+from chorus.schemas import CHANNEL_BODY, COMMENT_BODY, PAGES, PLAYLIST_BODY, REPLY_BODY, SEARCH_BODY
 
 PAGE_COLUMNS = [f.name for f in PAGES.fields]
 
@@ -52,8 +52,8 @@ def item_count(items: Column) -> Column:
 
 
 def _opened(rows: DataFrame) -> DataFrame:
-    """``doc`` of parsed pages as ``items``, their number and the token of the next page."""
-    return (rows.withColumn("items", F.col("doc.items")).withColumn("next_token", F.col("doc.nextPageToken"))
+    """``doc`` of parsed pages as ``items``, their number, the token of the next page and whether there was a body."""
+    return (rows.withColumn("has_body", F.col("doc").isNotNull()).withColumn("items", F.col("doc.items")).withColumn("next_token", F.col("doc.nextPageToken"))
             .drop("doc").withColumn("n_items", item_count(F.col("items"))))
 
 
@@ -64,14 +64,28 @@ def parse_comment_pages(pages: DataFrame, by_request: bool = False) -> DataFrame
     return rows.withColumn("missing_id", F.coalesce(missing_id, F.lit(False)))
 
 
+def parse_reply_pages(pages: DataFrame, by_request: bool = False) -> DataFrame:
+    """Distinct reply pages with their ``items``, item count, next token and id check."""
+    rows = _opened(distinct_pages(pages, by_request, doc=F.from_json("body", REPLY_BODY)))
+    return rows.withColumn("missing_id", F.coalesce(F.exists("items", lambda x: x["id"].isNull()), F.lit(False)))
+
+
 def comment_item_columns(item: Column) -> list[Column]:
     """Typed comment fields of one parsed item, raw text kept."""
-    top = item["snippet"]["topLevelComment"]
-    snip = top["snippet"]
+    return _posted_columns(item["snippet"]["topLevelComment"], "comment")
+
+
+def reply_item_columns(item: Column) -> list[Column]:
+    """Typed reply fields of one parsed item, raw text kept."""
+    return _posted_columns(item, "reply")
+
+
+def _posted_columns(post: Column, kind: str) -> list[Column]:
+    snip = post["snippet"]
     return [
-        top["id"].alias("comment_id"),
+        post["id"].alias(f"{kind}_id"),
         snip["authorDisplayName"].alias("author_name"),
-        snip["textDisplay"].alias("comment_text"),
+        snip["textDisplay"].alias(f"{kind}_text"),
         F.coalesce(snip["likeCount"], F.lit(0)).cast("bigint").alias("like_count"),
         F.try_to_timestamp(snip["publishedAt"]).alias("published_at"),
     ]

@@ -58,3 +58,8 @@ def page(request_id, page_no, body=None, error=None, run_id=1, minute=0, token=N
 
 def pages_df(spark, rows):
     return spark.createDataFrame(rows, PAGES)
+
+
+def reply_item(rid, text="well said", author="@someone", likes=0, published="2026-02-02T10:00:00Z"):
+    snip = {"authorDisplayName": author, "textDisplay": text, "likeCount": likes, "publishedAt": published}
+    return {"snippet": snip} | ({"id": rid} if rid is not None else {})
