@@ -61,6 +61,26 @@ def test_mix_meets_the_target_of_every_source(docs, rows, empty):
     assert mixing.mix_sizes(empty).count() == 0
 
 
+def test_targets_share_the_budget_by_weight(docs, rows):
+    sources = {r.doc_id: r.source for r in docs.select("doc_id", "source").collect()}
+    sizes = Counter()
+    for i, text in rows:
+        sizes[sources[i]] += len(WORD.findall(text or ""))
+    order = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights = {name: (3, 1, 2)[at % 3] for at, name in enumerate(order)}
+    targets, rest, open_sources = {}, 1.5 * sum(sizes.values()), set(order)
+    while open_sources:  # sources that would pass twice their size stop there, and the others share what is left
+        each = rest / sum(weights[name] for name in open_sources)
+        full = {name for name in open_sources if weights[name] * each > 2 * sizes[name]}
+        for name in full or open_sources:
+            targets[name] = 2 * sizes[name] if full else weights[name] * each
+        rest -= sum(targets[name] for name in full)
+        open_sources -= full or open_sources
+    for row in mixing.mix_sizes(docs).collect():
+        assert row.source_size == sizes[sources[row.doc_id]]
+        assert row.target == pytest.approx(targets[sources[row.doc_id]])
+
+
 def test_mix_cuts_one_document_where_ids_are_missing(spark):
     texts = [f"text number {i} of ten words that are made up" for i in range(40)]
     docs = spark.createDataFrame([(None, text, "a") for text in texts], "doc_id long, text string, source string")
@@ -171,6 +191,7 @@ def test_fingerprints_meet_the_next_document(docs, rows, empty):
         assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert found[i].fingerprint == sketches.encoded(sketch(text))
         assert found[i].near_next == sketches.containment(sketch(text), sketch(after))
+        assert found[i].near_edited == sketches.containment(sketch(text), sketch(edited))
     assert len(found) == len(rows) and sketches.compare_with_following(empty).count() == 0
 
 
@@ -256,6 +277,20 @@ def test_packing_is_gapless_and_tight(docs, rows, empty):
     assert set(pieces.doc_id) == {i for i, _ in rows} and packing.pack_documents(empty).count() == 0
 
 
+def test_pieces_hold_the_ids_of_their_documents(docs, rows):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(tokenizer_text())
+    pieces = packing.pack_documents(docs).toPandas().sort_values(["doc_id", "piece"])
+    for i, text in rows:
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        at = 0
+        for number, piece in enumerate(pieces[pieces.doc_id == i].itertuples()):
+            assert (piece.piece, piece.start, piece.ids_crc32) == (number, at, zlib.crc32(ids[at:at + piece.length]))
+            at += piece.length
+        assert at == len(ids)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_packing_keeps_every_capacity(rule):
     counts = {900: 5, 300: 40, 20: 70}
@@ -365,3 +400,19 @@ def test_a_batch_that_is_run_again_keeps_the_same_documents(spark, docs, rows):
     again = sorted(exact.keep_first(made, exact.open_index(spark, path)).select("doc_id", "_id", "_digest").collect())
     assert first == again and len(first) == len({SPACES.sub(" ", t or "") for _, t in rows})
     assert all(r["_id"] == 2 * r.doc_id and r["_digest"] == "own" for r in first)
+
+
+def test_pipeline_keeps_one_of_each_text_and_packs_the_rest(spark, docs, rows, empty):
+    import corpus_pipeline
+
+    folder = new_run_dir(spark, "test")
+    made = docs.union(docs.withColumn("doc_id", F.col("doc_id") + 1000))  # every text twice, null and empty ones too
+    labels = "doc_id long, quality int"
+    for name, tables in (("full", made), ("none", empty)):
+        tables.write.parquet(f"{folder}/{name}/documents.parquet")
+        spark.createDataFrame([], labels).write.parquet(f"{folder}/{name}/labels.parquet")
+    packed = corpus_pipeline.run(spark, f"{folder}/full").toPandas()
+    assert len(packed) and set(packed.doc_id) <= {i for i, _ in rows}
+    used = packed.groupby("sequence_id").length.sum()
+    assert used.max() <= 2048
+    assert corpus_pipeline.run(spark, f"{folder}/none").count() == 0
