@@ -76,17 +76,18 @@ def author_sentiment_profile(comments: DataFrame, min_comments: int = 5) -> Data
 def spam_repeated_texts(comments: DataFrame, min_authors: int = 3) -> DataFrame:
     """Texts (cleaned, lower-cased) posted by at least ``min_authors`` distinct authors.
 
-    Comments are counted by a digest of their text; only texts that qualify are then fetched.
+    Comments are counted by 96 bits of hashes of their text; only texts that qualify are then fetched.
     """
     c = comments.select(F.lower(clean_text("comment_text")).alias("text_key"), "author_name", "video_id").where("text_key <> ''")
-    c = c.withColumn("_digest", F.unhex(F.sha2("text_key", 256)))
-    agg = c.groupBy("_digest").agg(
+    key = ["_hash", "_more"]
+    c = c.select("*", F.xxhash64("text_key").alias("_hash"), F.hash("text_key").alias("_more"))
+    agg = c.groupBy(*key).agg(
         F.count(F.lit(1)).alias("comments"),
         F.countDistinct("author_name").alias("authors"),
         F.countDistinct("video_id").alias("videos"),
     ).where(F.col("authors") >= min_authors)
-    texts = c.select("_digest", "text_key").join(agg.select("_digest"), "_digest", "left_semi").dropDuplicates(["_digest"])
-    return agg.join(texts, "_digest").select(
+    texts = c.select(*key, "text_key").join(agg.select(*key), key, "left_semi").dropDuplicates(key)
+    return agg.join(texts, key).select(
         "text_key", F.col("comments").cast("bigint"), F.col("authors").cast("bigint"), F.col("videos").cast("bigint"))
 
 
