@@ -45,6 +45,22 @@ def test_stream_ingest_survives_restart_and_equals_batch(spark):
     assert compare.diff(quarantine.toPandas(), I.comment_fetch_errors(pages).toPandas()) is None
 
 
+def folder_tables(spark, *tables):
+    """A table root in which each table is a folder ``<name>.parquet`` of several files."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in tables:
+        getattr(Tables(spark, table_root("sf0.001")), name).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_comments_are_streamed_from_a_table_of_several_files(spark):
+    root = folder_tables(spark, "comment_pages", "comments")
+    t = Tables(spark, root)
+    got = ST.stream_comment_ingest(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    want = I.ingest_comments(t.comments, I.comment_batch(t.comment_pages)).drop("sentiment_label", "sentiment_score")
+    assert compare.diff(got.toPandas(), want.toPandas()) is None
+
+
 def test_run_monitor_equals_batch_status(spark):
     root, src = landing_copy(spark, "odd", ["run_stages"], parts=3)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
