@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chorus import compare
 from chorus.operators import ingest as I
 from chorus.operators import quality as Q
+from chorus.plans import pipeline
+from chorus.sources.store import Store
 from chorus.sources.tables import Tables
 from chorus.streaming import ingest as ST
 from chorus.streaming import monitors as SM
@@ -61,6 +63,19 @@ def test_comments_are_streamed_from_a_table_of_several_files(spark):
     assert compare.diff(got.toPandas(), want.toPandas()) is None
 
 
+def test_summary_and_monitors_stream_tables_of_several_files(spark):
+    from tests.test_pipeline import ContainsLetterScorer
+
+    pages = ["search_pages", "channel_pages", "playlist_pages", "comment_pages"]
+    root = folder_tables(spark, *pages, "comments", "videos", "channels")
+    got = ST.stream_video_summary(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"), scorer=ContainsLetterScorer())
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), seed=root)
+    want = pipeline.run_pipeline(spark, root, store, ContainsLetterScorer(), export=False).video_summary
+    assert compare.diff(got.toPandas(), want.toPandas()) is None
+    errors = SM.stream_fetch_errors(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert errors.agg(F.sum("pages")).first()[0] == len(_brute_pages(Tables(spark, root)))
+
+
 def test_run_monitor_equals_batch_status(spark):
     root, src = landing_copy(spark, "odd", ["run_stages"], parts=3)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -92,8 +107,6 @@ def test_fetch_error_windows_equal_brute_force(spark):
 
 def test_video_summary_stream_resumes_and_reuses_scores(spark):
     from tests.test_pipeline import ContainsLetterScorer
-    from chorus.plans import pipeline
-    from chorus.sources.store import Store
 
     root, src = landing_copy(spark, "sf0.001", ["comment_pages"], parts=4)
     for name in ("playlist_pages", "channel_pages"):
