@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from chorus.operators.campaigns import near_copy_campaigns
+from chorus.operators.campaigns import _candidates, near_copy_campaigns
 from chorus.operators.components import linked_groups
 
 
@@ -66,3 +66,9 @@ def test_campaigns_match_a_search_over_all_pairs(spark):
         joined.setdefault(campaign, set()).add(want[key])
     assert all(len(found) == 1 for found in joined.values())
     assert {("reply", str(i)) for i in range(4)} <= set(got)
+
+
+def test_names_of_texts_are_not_shuffled_by_bucket(spark):
+    sets = spark.createDataFrame([("a", [1, 2, 3]), ("b", [2, 3, 4])], "node string, pairs array<long>")
+    plan = _candidates(sets)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(bucket") == 1 and "min(struct" not in plan.split("Exchange hashpartitioning(bucket")[1]
