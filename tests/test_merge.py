@@ -54,3 +54,15 @@ def test_a_written_table_can_be_merged_into_and_replaced(spark, store):
     merged = store.merge("t", spark.createDataFrame([("a", 3, "y")], SCHEMA), "id")
     assert rows(merged) == rows(spark.createDataFrame([("a", 3, "y"), (None, 2, "no key")], SCHEMA))
     assert store.write("t", merged.where("n = 2")).count() == 1 and store.read("t").count() == 1
+
+
+def test_removal_writes_only_the_buckets_that_lose_rows(spark, store):
+    batch = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
+    store.merge("numbers", batch, "key", buckets=32)
+    before = store._layout(store.location("numbers"))["folders"]
+    assert store.remove("numbers", batch.where("key < 0"), "key").count() == 40 and len(store.versions("numbers")) == 1
+    left = store.remove("numbers", batch.where("key in (3, 4)"), "key")
+    assert sorted(r.key for r in left.collect()) == [k for k in range(40) if k not in (3, 4)]
+    after = store._layout(store.location("numbers"))["folders"]
+    assert sum(before[b] != after.get(b) for b in before) in (1, 2)
+    assert store.remove("numbers", batch, "key").count() == 0
