@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.operators.summaries import is_neg, is_pos, share, valid_comments
+from chorus.session import checkpoint
 
 #: Names of scripts in regular expressions, and their codes.
 SCRIPTS = {"Cyrillic": "Cyrl", "Greek": "Grek", "Hebrew": "Hebr", "Arabic": "Arab", "Devanagari": "Deva", "Thai": "Thai",
@@ -32,7 +33,8 @@ def script_language(text: Column | str) -> Column:
     counts = F.array(*[F.struct(F.regexp_count(text, F.lit(rf"\p{{Is{name}}}")).alias("n"), F.lit(f"und-{code}").alias("name"))
                        for name, code in SCRIPTS.items()])
     most = F.array_max(counts)
-    return F.when(most["n"] > F.regexp_count(text, F.lit(r"\p{IsLatin}")), most["name"])
+    # All of these scripts lie beyond the Latin letters that most texts consist of.
+    return F.when(text.rlike(r"[^\x{0}-\x{36F}]"), F.when(most["n"] > F.regexp_count(text, F.lit(r"\p{IsLatin}")), most["name"]))
 
 
 class LanguageModel:
@@ -54,14 +56,15 @@ class LanguageModel:
         """Fit on texts with a known language, on about ``max_rows`` at most, chosen by a hash of their text."""
         from pyspark.ml import Pipeline
         from pyspark.ml.classification import NaiveBayes
-        from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer
+        from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer
 
-        rows = labelled.where(F.col(language).isNotNull()).select(letters(text).alias(_TEXT), F.col(language).alias("_language"))
-        rows = rows.where(F.length(_TEXT) > 2)
+        rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"[\p{L}\p{M}]"))
         part = min(1.0, max_rows / max(1, rows.count()))
-        rows = rows.where(F.pmod(F.xxhash64(_TEXT), F.lit(1_000_000)) < part * 1_000_000)
+        rows = rows.select(letters(text).alias(_TEXT), F.col(language).alias("_language"))
+        # Kept, as the fit reads them several times and preparing all texts costs more than reading the chosen ones.
+        rows = checkpoint(labelled.sparkSession, rows.where(F.pmod(F.xxhash64(_TEXT), F.lit(1_000_000)) < part * 1_000_000))
         index = StringIndexer(inputCol="_language", outputCol="_label", stringOrderType="alphabetAsc").fit(rows)
-        stages = [RegexTokenizer(inputCol=_TEXT, outputCol="_characters", pattern="(?s).", gaps=False, toLowercase=False),
+        stages = [SQLTransformer(statement=f"SELECT *, split({_TEXT}, '') AS _characters FROM __THIS__"),
                   NGram(n=3, inputCol="_characters", outputCol="_runs"),
                   HashingTF(inputCol="_runs", outputCol="_features", numFeatures=num_features),
                   NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=0.1, predictionCol="_found",

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chorus.operators import language
 from chorus.operators.language import LanguageModel, sentiment_by_language
 from tests.conftest import table_root
 
@@ -45,3 +46,12 @@ def test_shares_by_language(spark):
     videos = spark.createDataFrame([("v1", "c"), ("v2", "c")], "video_id string, channel_id string")
     rows = {r.channel_id: tuple(r)[1:] for r in sentiment_by_language(comments, videos).collect()}
     assert rows == {"c": (5, 2, 2, 1, 0.4, 0.6, 0.4, 0.5, 0.5, "de"), None: (1, 0, 1, 0, 1.0, 0.0, 0.0, None, None, "fr")}
+
+
+def test_texts_are_prepared_once_for_the_fit(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(language, "checkpoint", lambda session, rows: kept.append(rows.localCheckpoint()) or kept[-1])
+    texts = [("𝒜 der Hund", "de"), ("the dog", "en"), ("123 !", "en"), (None, "en"), ("le chien", None)]  # made up for this test
+    model = LanguageModel.fit(spark.createDataFrame(texts, "text string, lang string"))
+    assert sorted(r[0] for r in kept[0].collect()) == [" the dog ", " 𝒜 der hund "] and model.languages == ["de", "en"]
+    assert model.model.transform(kept[0]).where("_language = 'de'").first()["_characters"] == list(" 𝒜 der hund ")
