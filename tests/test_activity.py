@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from chorus.operators import reach
+from chorus.operators.activity import video_comment_velocity
 from chorus.operators.bursts import burst_parts, bursts
 from chorus.operators.history import sentiment_by_channel_title
 from chorus.operators.periods import sentiment_periods, split_days
@@ -107,3 +108,14 @@ def test_comments_meet_the_title_of_their_time(spark):
         hours = r.valid_from and round((r.valid_from.astimezone(dt.timezone.utc) - T0) / dt.timedelta(hours=1))
         found[r.channel_id, hours] = (r.comments, r.pos_pct)
     assert found == {key: (len(labels), labels.count("POSITIVE") / len(labels)) for key, labels in want.items()}
+
+
+def test_videos_are_joined_without_copies(spark):
+    """Tasks hold the joined videos in memory, so a copy of each for every part of its comments would grow fast."""
+    videos = spark.createDataFrame([("v", "c", T0)], "video_id string, channel_id string, published_at timestamp")
+    titles = spark.createDataFrame([("c", "old", T0)], "channel_id string, channel_title string, valid_from timestamp")
+    comments = made_comments(spark, [("v", hours, "a", "POSITIVE") for hours in (1, 30, 200)])
+    by_title, velocity = sentiment_by_channel_title(comments, videos, titles), video_comment_velocity(comments, videos)
+    for found in (by_title, velocity):
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert by_title.first().comments == 3 and velocity.first()[1:4] == (3, 1, 2)
